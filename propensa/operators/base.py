@@ -26,18 +26,25 @@ from propensa.config import (
 )
 from propensa.functions import flag, floor_at
 from propensa.operators.customers import customer_dedup, income_estimate
-from propensa.operators.ledgers import prefixed_rollup
+from propensa.operators.ledgers import prefix_columns, prefixed_rollup
 
 
-def customer_feature_join(frames: Mapping[str, DataFrame]) -> DataFrame:
+def customer_feature_join(
+    frames: Mapping[str, DataFrame], rollups: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Deduplicated customers left-joined with the estimate and the five ledger rollups.
 
     Every customer is kept; ids of other sources that no customer has are dropped, and the
-    NULL-id customer matches nothing. No zero filling.
+    NULL-id customer matches nothing. No zero filling. ``rollups`` may supply precomputed
+    per-ledger rollups (id plus the rollup columns) in place of aggregating the ledgers.
     """
     joined = customer_dedup(frames[CUSTOMERS]).join(income_estimate(frames[ESTIMATES]), ID, "left")
     for spec in LEDGERS:
-        joined = joined.join(prefixed_rollup(frames[spec.source], spec), ID, "left")
+        if rollups is None:
+            side = prefixed_rollup(frames[spec.source], spec)
+        else:
+            side = prefix_columns(rollups[spec.source], spec)
+        joined = joined.join(side, ID, "left")
     return joined.select(*JOINED_COLUMNS)
 
 
@@ -88,9 +95,9 @@ def holding_flags(rows: DataFrame) -> DataFrame:
     )
 
 
-def customer_base(frames: Mapping[str, DataFrame]) -> DataFrame:
+def customer_base(frames: Mapping[str, DataFrame], rollups: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The 49-column customer base as one lazy plan."""
-    filled = zero_fill(customer_feature_join(frames))
+    filled = zero_fill(customer_feature_join(frames, rollups))
     return filled.select(
         *filled.columns,
         disposable_income().alias("ingreso_disponible_mensual"),

@@ -71,6 +71,11 @@ def ledger_rollups(frames: Mapping[str, DataFrame], specs: Iterable[LedgerSpec]
 
 def prefixed_rollup(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One ledger's rollup under the customer base's column names (``aho_n_reg`` ...)."""
+    return prefix_columns(ledger_rollup(ledger, spec), spec)
+
+
+def prefix_columns(rollup: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Renames a rollup (id plus ``ROLLUP_COLUMNS``) to the base's names for ``spec``."""
     p = spec.prefix
     cols = [
         F.col(ID),
@@ -83,7 +88,7 @@ def prefixed_rollup(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
     for i, (name, _) in enumerate(spec.tokens):
         cols.append(F.col(f"sub{i + 1}_saldo_sum").alias(name))
     cols.append(F.col("saldo_last").alias(f"{p}_saldo_last"))
-    return ledger_rollup(ledger, spec).select(*cols)
+    return rollup.select(*cols)
 
 
 def balance_profile(rollups: DataFrame) -> DataFrame:

@@ -15,7 +15,15 @@ from pyspark.sql import types as T
 
 DEFAULT_NULL_TOKENS = ("None", "NA", "N/A", "")
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# Text is kept exactly as stored: Spark's writer would otherwise trim surrounding white space.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
