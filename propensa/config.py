@@ -200,11 +200,11 @@ class ModelConfig:
     test_fraction: float = 0.25
     seed: int = 42
     lr_max_iter: int = 1000
-    lr_tol: float = 1e-12
     rf_trees: int = 200
     rf_depth: int = 10
     rf_min_leaf: int = 80
-    rf_max_bins: int = 64
+    rf_max_bins: int = 32
+    rf_node_memory_mb: int = 1024
     decision_threshold: float = 0.5
     top_p: float = 0.90  # top decile starts at this quantile of the probability
     campaign_size: int = 20000

@@ -65,10 +65,10 @@ def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = N
         "logistic": model_ops.fit_logistic(train_vec),
         "random_forest": model_ops.fit_forest(train_vec),
     }
-    test_scores = test_vec.select(ID, "target_proxy", "vec")
+    test_scores = test_vec.select(ID, "target_proxy", "features", "vec")
     for name, model in fitted.items():
         test_scores = model_ops.score(model, test_scores, out=f"p_{name}")
-    test_scores = cut_lineage(test_scores.drop("vec"), "test_scores")
+    test_scores = cut_lineage(test_scores.drop("features", "vec"), "test_scores")
     long_df = metric_ops.long_scores(test_scores, "target_proxy", {n: f"p_{n}" for n in MODEL_NAMES})
     board = cut_lineage(metric_ops.leaderboard(long_df, MODEL_NAMES), "leaderboard").orderBy(
         F.col("auc_roc").desc_nulls_last(), "modelo"
@@ -161,6 +161,7 @@ def random_forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     fm = prep.fit_features(split.where(F.col("conjunto") == "train"), num, cat)
     vectors = cut_lineage(fm.transform(split, keep=(ID, "target_proxy", "conjunto")), "vectors")
     model = model_ops.fit_forest(vectors.where(F.col("conjunto") == "train"))
+
     test = vectors.where(F.col("conjunto") == "test")
     return model_ops.score(model, test).select(ID, "target_proxy", "prob")
 
