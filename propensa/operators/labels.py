@@ -66,7 +66,7 @@ def with_proxy_label(base: DataFrame, cfg: LabelConfig = LABEL) -> DataFrame:
     return base.withColumn("target_proxy", proxy_label(label_stats(base, cfg), cfg))
 
 
-def test_quotas(class_counts: dict[int, int], fraction: float) -> dict[int, int]:
+def holdout_quotas(class_counts: dict[int, int], fraction: float) -> dict[int, int]:
     """Test rows per class: ``ceil(fraction * n)`` in total, shared by largest remainder.
 
     Equal remainders go to the smaller class label first.
@@ -101,7 +101,7 @@ def stratified_split(
     (uniform, so the buckets are balanced), never a window over a whole class.
     """
     counts = {r[label]: r["n"] for r in labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, fraction)
+    quotas = holdout_quotas(counts, fraction)
     n_buckets = max(1, math.ceil(max(counts.values(), default=0) * 2 / max_direct))
     keyed = labelled.withColumn("_key", split_key(seed)).withColumn("_one", F.lit(1))
     lead = F.conv(F.substring("_key", 1, 12), 16, 10).cast("double")
