@@ -173,12 +173,17 @@ def quantile_values(
     n_groups: int,
     probs: Sequence[float],
     max_direct: int = DEFAULT_MAX_DIRECT,
+    counts: dict[int, int] | None = None,
 ) -> dict[tuple[int, float], float | None]:
-    """Exact interpolated quantiles of each group of a long (gid, v) frame."""
-    count_row = long_df.agg(
-        *[F.count_if(F.col("gid") == g).alias(f"n{g}") for g in range(n_groups)]
-    ).first()
-    counts = {g: int(count_row[f"n{g}"]) for g in range(n_groups)}
+    """Exact interpolated quantiles of each group of a long (gid, v) frame.
+
+    ``counts`` (non-NULL values per group) may be given when the caller already knows them.
+    """
+    if counts is None:
+        count_row = long_df.agg(
+            *[F.count_if(F.col("gid") == g).alias(f"n{g}") for g in range(n_groups)]
+        ).first()
+        counts = {g: int(count_row[f"n{g}"]) for g in range(n_groups)}
     ranks: dict[int, set[int]] = {}
     for g, n in counts.items():
         if n == 0:
@@ -205,8 +210,11 @@ def exact_quantiles(
     max_direct: int = DEFAULT_MAX_DIRECT,
 ) -> dict[tuple[str, float], float | None]:
     """Exact interpolated quantiles of several columns of ``df``, in one batch."""
+    # Counting on the wide frame reads the same columns without exploding them.
+    row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    counts = {i: int(row[f"n{i}"]) for i in range(len(columns))}
     long_df = stack_columns(df, columns)
-    vals = quantile_values(long_df, len(columns), probs, max_direct)
+    vals = quantile_values(long_df, len(columns), probs, max_direct, counts)
     return {(c, p): vals[(i, p)] for i, c in enumerate(columns) for p in probs}
 
 

@@ -22,7 +22,7 @@ def _ledger_agg(source: str, prefix: str, tokens: tuple[tuple[str, str], ...] =
         max(saldo) AS {prefix}_saldo_max{subs}
     FROM {source} GROUP BY numero_id
 ),
-{prefix}_last AS (
+{prefix}_latest AS (
     SELECT numero_id, saldo AS {prefix}_saldo_last FROM (
         SELECT numero_id, saldo, row_number() OVER (
             PARTITION BY numero_id ORDER BY fecha DESC NULLS LAST, saldo DESC NULLS LAST) AS rn
@@ -85,11 +85,11 @@ def _joined_select(fill: bool) -> str:
     for p, cols in _LEDGER_COLS.items():
         for c in cols:
             name = _col(p, c)
-            src = f"{p}_last" if c == "saldo_last" else f"{p}_agg"
+            src = f"{p}_latest" if c == "saldo_last" else f"{p}_agg"
             zero = "0::BIGINT" if c in ("n_reg", "n_meses") else "0.0"
             parts.append(f(f"{src}.{name}", name, zero))
     joins = "\n".join(
-        f"    LEFT JOIN {p}_agg ON d.numero_id = {p}_agg.numero_id\n    LEFT JOIN {p}_last ON d.numero_id = {p}_last.numero_id"
+        f"    LEFT JOIN {p}_agg ON d.numero_id = {p}_agg.numero_id\n    LEFT JOIN {p}_latest ON d.numero_id = {p}_latest.numero_id"
         for p in _LEDGER_COLS
     )
     return (

@@ -128,3 +128,23 @@ def _as_of_base(ts: str) -> str:
 
 
 CUSTOMER_BASE_AS_OF_SQL = f"WITH {_as_of_base('2025-02-10 00:00:00')}\nSELECT {_BASE_COLS} FROM base"
+
+SOURCE_COLUMNS = {
+    "clientes": (
+        "numero_id", "grupo_edad", "desc_genero", "desc_segmento", "desc_tipo_de_vivienda", "ingresos_mensuales",
+        "total_egresos_mensuales", "total_activos", "total_pasivos", "total_patrimonio",
+    ),
+    "estimador_ing": ("numero_id", "estimador_ingreso"),
+    "aho_cte": ("numero_id", "fecha", "producto", "saldo", "cargado_en"),
+    "bolsillos": ("numero_id", "fecha", "saldo", "cargado_en"),
+    "fiducuenta": ("numero_id", "fecha", "saldo", "cargado_en"),
+    "inv_virtual_cdt": ("numero_id", "fecha", "producto", "saldo", "cargado_en"),
+    "invesbot": ("numero_id", "fecha", "saldo", "cargado_en"),
+}
+
+SOURCE_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS fuente, '{c}' AS columna, count(*) AS filas, count(*) - count({c}) AS nulos, "
+    f"count(DISTINCT {c}) AS distintos FROM {t}"
+    for t, cols in SOURCE_COLUMNS.items()
+    for c in cols
+)

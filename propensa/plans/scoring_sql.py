@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from propensa.config import DENYLIST
 from propensa.plans.base_sql import BASE_CTES, LABELLED_CTES, SCORED_COLS, SCORED_CTES
 
 PRODUCT_USAGE_FLAGS_SQL = f"""WITH {BASE_CTES}
@@ -169,3 +172,66 @@ SELECT * FROM (
     SELECT 'estimador' AS modelo, r.auc_roc, r.auc_pr, t.precision_top10, t.recall_top10, t.f1
     FROM m_est_rank r CROSS JOIN m_est_top t
 ) ORDER BY auc_roc DESC NULLS LAST, modelo"""
+
+_BASE_NUMERIC = (
+    "ingresos_mensuales", "total_egresos_mensuales", "total_activos", "total_pasivos", "total_patrimonio",
+    "estimador_ingreso", "aho_n_reg", "aho_n_meses", "aho_saldo_sum", "aho_saldo_avg", "aho_saldo_max",
+    "aho_saldo_ahorro_sum", "aho_saldo_corriente_sum", "aho_saldo_last", "bol_n_reg", "bol_n_meses",
+    "bol_saldo_sum", "bol_saldo_avg", "bol_saldo_max", "bol_saldo_last", "fidu_n_reg", "fidu_n_meses",
+    "fidu_saldo_sum", "fidu_saldo_avg", "fidu_saldo_max", "fidu_saldo_last", "cdt_n_reg", "cdt_n_meses",
+    "cdt_saldo_sum", "cdt_saldo_avg", "cdt_saldo_max", "cdt_only_saldo_sum", "inv_virtual_saldo_sum",
+    "cdt_saldo_last", "inv_n_reg", "inv_n_meses", "inv_saldo_sum", "inv_saldo_avg", "inv_saldo_max",
+    "inv_saldo_last", "ingreso_disponible_mensual", "riqueza_neta", "tiene_productos_inversion",
+    "tiene_productos_ahorro",
+)
+
+
+def _auc_cte(i: int, c: str) -> str:
+    return f"""lk{i}_s AS (SELECT CAST({c} AS DOUBLE) AS p, sum(target_proxy) AS pos, sum(1 - target_proxy) AS neg
+    FROM labelled GROUP BY 1),
+lk{i} AS (
+    SELECT '{c}' AS columna,
+        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (nb + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc_roc
+    FROM (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+          FROM lk{i}_s)
+)"""
+
+
+def _leakage_sql() -> str:
+    ctes = ",\n".join(_auc_cte(i, c) for i, c in enumerate(_BASE_NUMERIC))
+    rows = "\nUNION ALL\n".join(
+        f"SELECT columna, auc_roc, {'true' if c in DENYLIST else 'false'} AS excluida FROM lk{i}"
+        for i, c in enumerate(_BASE_NUMERIC)
+    )
+    return f"WITH {LABELLED_CTES},\n{ctes}\n{rows}"
+
+
+LEAKAGE_CHECK_SQL = _leakage_sql()
+
+# CTE names of the scored base, renamed to build a second, earlier copy of it in one query.
+_SCORED_CTE_NAMES = (
+    "dedup", "est", "aho_agg", "aho_latest", "bol_agg", "bol_latest", "fidu_agg", "fidu_latest", "cdt_agg",
+    "cdt_latest", "inv_agg", "inv_latest", "filled", "base", "totals", "scale_q", "comps", "weighted", "scored0",
+    "amount0", "score_q", "scored",
+)
+_LEDGER_TABLES = ("aho_cte", "bolsillos", "fiducuenta", "inv_virtual_cdt", "invesbot")
+
+
+def _earlier_scored(ts: str) -> str:
+    """The scored-base CTEs again under ``e_`` names, over ledger rows landed by ``ts``."""
+    ctes = SCORED_CTES
+    for name in _SCORED_CTE_NAMES:
+        ctes = re.sub(rf"\b{name}\b", f"e_{name}", ctes)
+    for t in _LEDGER_TABLES:
+        ctes = re.sub(rf"FROM {t}\b", f"FROM e_{t}", ctes)
+    views = ",\n".join(
+        f"e_{t} AS (SELECT * FROM {t} WHERE CAST(cargado_en AS TIMESTAMP) <= TIMESTAMP '{ts}')" for t in _LEDGER_TABLES
+    )
+    return f"{views},\n{ctes}"
+
+
+TIER_MIGRATION_SQL = f"""WITH {SCORED_CTES},
+{_earlier_scored('2025-01-10 00:00:00')}
+SELECT b.segmento_prioridad AS tier_antes, a.segmento_prioridad AS tier_ahora, count(*) AS clientes
+FROM e_scored b FULL OUTER JOIN scored a ON b.numero_id IS NOT DISTINCT FROM a.numero_id
+GROUP BY 1, 2"""

@@ -69,4 +69,7 @@ def all_sql() -> dict[str, str]:
         "monthly_ledger_totals": q.MONTHLY_LEDGER_TOTALS_SQL,
         "ledger_balance_quantiles": q.LEDGER_BALANCE_QUANTILES_SQL,
         "customer_base_as_of": q.CUSTOMER_BASE_AS_OF_SQL,
+        "source_quality_profile": q.SOURCE_QUALITY_PROFILE_SQL,
+        "leakage_check": s.LEAKAGE_CHECK_SQL,
+        "tier_migration": s.TIER_MIGRATION_SQL,
     }
