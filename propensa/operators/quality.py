@@ -75,24 +75,28 @@ def ledger_repeated_rows(frames: Mapping[str, DataFrame], specs: Iterable[Ledger
         no_load = [c for c in all_cols if c != LOADED_AT]
         key = [ID, "fecha"] + (["producto"] if s.has_product else [])
         full = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("n"))
-        full_stats = full.agg(F.sum("n").alias("filas"), F.count(F.lit(1)).alias("d_all"))
-        d_no_load = df.select(*no_load).distinct().agg(F.count(F.lit(1)).alias("d_no_load"))
-        restated = (
-            df.where(F.col("saldo").isNotNull())
-            .select(*key, "saldo")
-            .distinct()
-            .groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("k"))
-            .agg(F.count_if(F.col("k") >= 2).alias("claves_restatadas"))
+        # Three one-row measures, stacked and folded into one row (no cross join).
+        measures = (
+            full.agg(F.lit("filas").alias("k"), F.sum("n").alias("v"))
+            .unionByName(full.agg(F.lit("d_all").alias("k"), F.count(F.lit(1)).alias("v")))
+            .unionByName(df.select(*no_load).distinct().agg(F.lit("d_no_load").alias("k"), F.count(F.lit(1)).alias("v")))
+            .unionByName(
+                df.where(F.col("saldo").isNotNull())
+                .select(*key, "saldo")
+                .distinct()
+                .groupBy(*key)
+                .agg(F.count(F.lit(1)).alias("c"))
+                .agg(F.lit("restated").alias("k"), F.count_if(F.col("c") >= 2).alias("v"))
+            )
         )
-        row = full_stats.crossJoin(d_no_load).crossJoin(restated)
+        row = measures.agg(*[F.max(F.when(F.col("k") == k, F.col("v"))).alias(k) for k in ("filas", "d_all", "d_no_load", "restated")])
         parts.append(
             row.select(
                 F.lit(s.source).alias("ledger"),
-                F.col("filas").cast("long"),
-                (F.col("filas") - F.col("d_all")).cast("long").alias("copias_exactas"),
+                F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"),
+                (F.coalesce(F.col("filas"), F.lit(0)) - F.col("d_all")).cast("long").alias("copias_exactas"),
                 (F.col("d_all") - F.col("d_no_load")).cast("long").alias("copias_reenviadas"),
-                F.col("claves_restatadas").cast("long"),
+                F.col("restated").cast("long").alias("claves_restatadas"),
             )
         )
     return reduce(DataFrame.unionByName, parts)

@@ -170,6 +170,21 @@ def final_base(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_final(spark, source_dir).final
 
 
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign list: the customers with the highest model probability, all 61 columns."""
+    final = run_final(spark, source_dir).final
+    return reports.top_customers(final, "prob_ml_adopcion", MODEL.campaign_size)
+
+
+def feature_pipeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature vectors as the final base builds them: preprocessing fitted on the training side
+    of the split only, applied to every customer."""
+    split = cut_lineage(stratified_split(labelled_scored(spark, source_dir)), "split")
+    num, cat = feature_columns(split)
+    fm = prep.fit_features(split.where(F.col("conjunto") == "train"), num, cat)
+    return fm.transform(split, keep=(ID, "conjunto")).select(ID, "conjunto", "features")
+
+
 def batch_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_final(spark, source_dir).final.select(ID, "prob_ml_adopcion")
 
