@@ -10,6 +10,7 @@ from propensa.sources import load_sources
 
 BIG = 9007199254740993  # 2^53 + 1: a cast to double would corrupt it
 
+# Customers and balances made up for the test.
 ROWS = {
     "clientes": [
         (-1, "26-35", "F", "personal", None, 1000.0, 900.0, 5000.0, 1000.0, 4000.0),

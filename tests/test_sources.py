@@ -40,6 +40,7 @@ def test_csv_round_trip_keeps_text_and_ids(spark, scratch_dir):
     schema = T.StructType(
         [T.StructField("numero_id", T.LongType()), T.StructField("t", T.StringType()), T.StructField("x", T.DoubleType())]
     )
+    # Rows made up for the test, with text that CSV must quote.
     rows = [
         (9007199254740993, 'comma, "quote"\nnew line', 0.1),
         (-5, " padded ", None),
