@@ -103,13 +103,17 @@ def ledger_repeated_rows(frames: Mapping[str, DataFrame], specs: Iterable[Ledger
 
 
 def month_end(fecha) -> "F.Column":
-    """First instant (UTC) of the month after the cut month."""
-    first = F.to_timestamp(F.concat(month_of(fecha), F.lit("-01")), "yyyy-MM-dd")
-    return F.add_months(first, 1).cast("timestamp")
+    """First instant, in UTC whatever the session time zone, of the month after the cut month."""
+    month = month_of(fecha)
+    index = F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")  # next month, 0-based
+    return F.make_timestamp(
+        F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
 
 
 def late_deadline(fecha, days: int = LATE_ALLOWANCE_DAYS) -> "F.Column":
-    return month_end(fecha) + F.expr(f"INTERVAL {int(days)} DAYS")
+    """Month end plus the allowance, as an exact number of 24-hour days."""
+    return month_end(fecha) + F.expr(f"INTERVAL '{int(days)}' DAY")
 
 
 def late_ledger_rows(stacked: DataFrame, days: int = LATE_ALLOWANCE_DAYS) -> DataFrame:

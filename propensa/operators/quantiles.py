@@ -208,16 +208,26 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float],
     max_direct: int = DEFAULT_MAX_DIRECT,
+    counts: dict[str, int] | None = None,
 ) -> dict[tuple[str, float], float | None]:
-    """Exact interpolated quantiles of several columns of ``df``, in one batch."""
-    # Counting on the wide frame reads the same columns without exploding them.
-    row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    counts = {i: int(row[f"n{i}"]) for i in range(len(columns))}
+    """Exact interpolated quantiles of several columns of ``df``, in one batch.
+
+    ``counts`` gives each column's number of non-NULL values when the caller knows it already.
+    """
+    if counts is None:
+        counts = non_null_counts(df, columns)
+    counts = {i: int(counts[c]) for i, c in enumerate(columns)}
     long_df = stack_columns(df, columns)
     vals = quantile_values(long_df, len(columns), probs, max_direct, counts)
     return {(c, p): vals[(i, p)] for i, c in enumerate(columns) for p in probs}
 
 
+def non_null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Non-NULL values per column, counted on the wide frame (no explode)."""
+    row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    return {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+
+
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
 ) -> dict[tuple[str, float], float | None]:

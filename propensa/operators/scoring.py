@@ -90,9 +90,11 @@ class ScaleStats:
     estimador: float | None
 
 
-def scale_stats(with_totals: DataFrame, cfg: ScoreConfig = SCORE) -> ScaleStats:
+def scale_stats(with_totals: DataFrame, cfg: ScoreConfig = SCORE, rows: int | None = None) -> ScaleStats:
+    """``rows``, when known, is the number of rows (the scaled measures are never NULL)."""
     cols = {k: nonneg(F.col(c)).alias(k) for k, c in SCALED.items()}
-    qs = exact_quantiles(with_totals.select(*cols.values()), list(cols), [cfg.scale_p])
+    counts = None if rows is None else {k: rows for k in cols}
+    qs = exact_quantiles(with_totals.select(*cols.values()), list(cols), [cfg.scale_p], counts=counts)
     return ScaleStats(*[qs[(k, cfg.scale_p)] for k in SCALED])
 
 
@@ -176,13 +178,16 @@ def score_base(base: DataFrame, cfg: ScoreConfig = SCORE) -> ScoreRun:
     """The 56-column scored base. ``base`` should be materialized: it is read by two statistics
     passes and the final projection."""
     totals = with_investment_totals(base)
-    stats = scale_stats(totals, cfg)
+    rows = base.count()  # score and amount are never NULL: every statistic counts every row
+    stats = scale_stats(totals, cfg, rows)
     score = score_from_components(components(stats, cfg))
     raw = totals.select(
         *BASE_COLUMNS, "inv_last", score.alias("score_adopcion")
     ).withColumn("monto_sin_tope", potential_amount(F.col("score_adopcion"), cfg))
     probs = [cfg.tier_mid_p, cfg.tier_high_p, cfg.cap_p]
-    qs = exact_quantiles(raw, ["score_adopcion", "monto_sin_tope"], probs)
+    qs = exact_quantiles(
+        raw, ["score_adopcion", "monto_sin_tope"], probs, counts={"score_adopcion": rows, "monto_sin_tope": rows}
+    )
     high, mid = qs[("score_adopcion", cfg.tier_high_p)], qs[("score_adopcion", cfg.tier_mid_p)]
     ceiling = qs[("monto_sin_tope", cfg.cap_p)]
     capped = cap(F.col("monto_sin_tope"), ceiling)

@@ -26,13 +26,13 @@ def open_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def build_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer base, published (replacing the previous one) and read back."""
     frames = open_sources(spark, source_dir)
-    return publish(base_ops.customer_base(frames), output_path(spark, "base_analitica_cliente"))
+    return publish(base_ops.customer_base(frames), output_path(spark, "base_analitica_cliente", scope=source_dir))
 
 
 def build_scored(spark: SparkSession, source_dir: str) -> ScoreRun:
     """Scores the published base; the scored base is materialized for the passes after it."""
     run = score_base(build_base(spark, source_dir), SCORE)
-    scored = publish(run.scored, output_path(spark, "base_analitica_scored"))
+    scored = publish(run.scored, output_path(spark, "base_analitica_scored", scope=source_dir))
     return ScoreRun(scored, run.scale, run.tier_high, run.tier_mid, run.amount_cap)
 
 
@@ -51,7 +51,7 @@ def customer_base(spark: SparkSession, source_dir: str) -> DataFrame:
 def scored_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored base; also writes the heuristic tier summary next to it."""
     run = build_scored(spark, source_dir)
-    write_csv(summarize_tiers(run.scored), output_path(spark, "resumen_segmentos"), single_file=True)
+    write_csv(summarize_tiers(run.scored), output_path(spark, "resumen_segmentos", scope=source_dir), single_file=True)
     return run.scored
 
 

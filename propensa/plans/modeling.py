@@ -7,18 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from propensa.config import DENYLIST, FINAL_COLUMNS, ID, MODEL, SCORE, SCORED_COLUMNS
+from propensa.config import BASE_COLUMNS, DENYLIST, FINAL_COLUMNS, ID, MODEL, SCORE, SCORED_COLUMNS
 from propensa.functions import round_half_up
 from propensa.operators import metrics as metric_ops
 from propensa.operators import models as model_ops
 from propensa.operators import prep
 from propensa.operators import reports
 from propensa.operators.labels import stratified_split, with_proxy_label
-from propensa.operators.scoring import ml_amounts, tier, tier_cuts
+from propensa.operators.scoring import log_scale, ml_amounts, scale_stats, tier, tier_cuts, with_investment_totals
 from propensa.plans.base import build_scored
 from propensa.sources import write_csv
-from propensa.storage import cut_lineage, output_path, publish
+from propensa.storage import cut_lineage, output_path
 
 MODEL_NAMES = ("logistic", "random_forest")
 
@@ -192,7 +193,7 @@ def batch_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out metrics of both models, best first; also written as the metrics table."""
     board = run_final(spark, source_dir).leaderboard
-    write_csv(board, output_path(spark, "modelo_metricas"), single_file=True)
+    write_csv(board, output_path(spark, "modelo_metricas", scope=source_dir), single_file=True)
     return board
 
 
@@ -228,8 +229,6 @@ def f1_at_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ranking_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leaderboard of two fixed rankers: the heuristic score and scaled estimated income."""
-    from propensa.operators.scoring import log_scale, scale_stats, with_investment_totals
-
     labelled = labelled_scored(spark, source_dir)
     stats = scale_stats(with_investment_totals(labelled))
     ranked = labelled.select(
@@ -271,9 +270,6 @@ def label_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def leakage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Single-column ROC AUC of every numeric base column against the label."""
-    from propensa.config import BASE_COLUMNS
-    from pyspark.sql import types as T
-
     labelled = labelled_scored(spark, source_dir)
     numeric = [
         f.name
@@ -284,20 +280,3 @@ def leakage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     auc = metric_ops.rank_metrics(long_df).select(F.col("modelo").alias("columna"), "auc_roc")
     names = spark.createDataFrame([(c, c in set(DENYLIST)) for c in numeric], "columna string, excluida boolean")
     return names.join(auc, "columna", "left").select("columna", "auc_roc", "excluida")
-
-
-def write_final_outputs(spark: SparkSession, run: FinalRun, out_dir: str) -> dict[str, DataFrame]:
-    """The four outputs of the model stage, written under ``out_dir``."""
-    outputs = {
-        "base_analitica_final": run.final,
-        "modelo_metricas": run.leaderboard,
-        "resumen_segmentos_ml": reports.ml_segment_summary(run.final),
-        "top_clientes_ml": reports.top_customers(run.final, "prob_ml_adopcion", MODEL.campaign_size),
-    }
-    for name, df in outputs.items():
-        write_csv(df, f"{out_dir}/{name}", single_file=name != "base_analitica_final")
-    return outputs
-
-
-def publish_final(spark: SparkSession, run: FinalRun) -> DataFrame:
-    return publish(run.final, output_path(spark, "base_analitica_final"))

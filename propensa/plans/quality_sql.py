@@ -100,7 +100,7 @@ _DEADLINE = "(CAST(substr(fecha, 1, 7) || '-01' AS DATE) + INTERVAL 1 MONTH + IN
 
 LATE_LEDGER_ROWS_SQL = f"""WITH stacked AS ({_stacked(True)})
 SELECT ledger, substr(fecha, 1, 7) AS mes, count(*) AS filas,
-    count(*) FILTER (WHERE fecha IS NOT NULL AND CAST(cargado_en AS TIMESTAMP) > {_DEADLINE}) AS tardias
+    count(*) FILTER (WHERE fecha IS NOT NULL AND timezone('UTC', cargado_en) > {_DEADLINE}) AS tardias
 FROM stacked GROUP BY 1, 2"""
 
 MONTHLY_LEDGER_TOTALS_SQL = f"""WITH stacked AS ({_stacked()})
@@ -122,7 +122,7 @@ def _as_of_base(ts: str) -> str:
     for t in LEDGERS:
         ctes = ctes.replace(f"FROM {t} GROUP BY", f"FROM {t}_asof GROUP BY").replace(f"FROM {t})", f"FROM {t}_asof)")
     views = ",\n".join(
-        f"{t}_asof AS (SELECT * FROM {t} WHERE CAST(cargado_en AS TIMESTAMP) <= TIMESTAMP '{ts}')" for t in LEDGERS
+        f"{t}_asof AS (SELECT * FROM {t} WHERE timezone('UTC', cargado_en) <= TIMESTAMP '{ts}')" for t in LEDGERS
     )
     return f"{views},\n{ctes}"
 

@@ -50,7 +50,7 @@ def monthly_recalculation(
     ``stop_after`` ends the run after that many outputs have been written in this call, as an
     interrupted run would.
     """
-    root = (root or output_path(spark, "monthly")).rstrip("/")
+    root = (root or output_path(spark, "monthly", scope=source_dir)).rstrip("/")
     frames = open_sources(spark, source_dir)  # fails early, naming a missing source
     label = label or run_label(frames)
     run_dir = f"{root}/runs/{label}"

@@ -225,7 +225,7 @@ def _earlier_scored(ts: str) -> str:
     for t in _LEDGER_TABLES:
         ctes = re.sub(rf"FROM {t}\b", f"FROM e_{t}", ctes)
     views = ",\n".join(
-        f"e_{t} AS (SELECT * FROM {t} WHERE CAST(cargado_en AS TIMESTAMP) <= TIMESTAMP '{ts}')" for t in _LEDGER_TABLES
+        f"e_{t} AS (SELECT * FROM {t} WHERE timezone('UTC', cargado_en) <= TIMESTAMP '{ts}')" for t in _LEDGER_TABLES
     )
     return f"{views},\n{ctes}"
 

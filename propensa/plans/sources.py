@@ -56,6 +56,6 @@ SUMMARY_SCHEMA = T.StructType(
 
 def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the tier summary as one headed CSV file and returns the file read back."""
-    path = output_path(spark, "resumen_segmentos")
+    path = output_path(spark, "resumen_segmentos", scope=source_dir)
     write_csv(segment_summary(build_scored(spark, source_dir).scored), path, single_file=True)
     return read_csv(spark, path, SUMMARY_SCHEMA, null_tokens=()).orderBy("segmento_prioridad")

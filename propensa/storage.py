@@ -8,6 +8,7 @@ never overwrite each other's inputs.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,9 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """Stable location of a published output."""
-    return "/".join([shared_dir(spark), APP_FOLDER, "outputs", *parts])
+def output_path(spark: SparkSession, *parts: str, scope: str | None = None) -> str:
+    """Stable location of a published output; ``scope`` (e.g. the source folder) keeps the
+    outputs of different datasets apart."""
+    folder = [shared_dir(spark), APP_FOLDER, "outputs"]
+    if scope is not None:
+        folder.append(hashlib.md5(scope.rstrip("/").encode("utf-8")).hexdigest()[:16])
+    return "/".join([*folder, *parts])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
