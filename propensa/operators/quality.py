@@ -19,13 +19,24 @@ LATE_ALLOWANCE_DAYS = 30
 
 
 def orphan_ids(frames: Mapping[str, DataFrame], specs: Iterable[LedgerSpec] = LEDGERS) -> DataFrame:
-    """Non-NULL ids of the estimate and the ledgers that no customer-master record has."""
+    """Non-NULL ids of the estimate and the ledgers that no customer-master record has.
+
+    Per-source counts are stacked and anti-joined with the distinct customer ids; Catalyst may
+    push the anti-join into each branch, where the shuffle of the customer ids is reused.
+    """
     known = frames[CUSTOMERS].where(F.col(ID).isNotNull()).select(ID).distinct()
-    parts = []
-    for name in [ESTIMATES, *[s.source for s in specs]]:
-        counts = frames[name].where(F.col(ID).isNotNull()).groupBy(ID).agg(F.count(F.lit(1)).alias("filas"))
-        parts.append(counts.join(known, ID, "left_anti").select(F.lit(name).alias("fuente"), ID, "filas"))
-    return reduce(DataFrame.unionByName, parts)
+    counts = reduce(
+        DataFrame.unionByName,
+        [
+            frames[name]
+            .where(F.col(ID).isNotNull())
+            .groupBy(ID)
+            .agg(F.count(F.lit(1)).alias("filas"))
+            .select(F.lit(name).alias("fuente"), ID, "filas")
+            for name in [ESTIMATES, *[s.source for s in specs]]
+        ],
+    )
+    return counts.join(known, ID, "left_anti").select("fuente", ID, "filas")
 
 
 def source_quality_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
