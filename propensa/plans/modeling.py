@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propensa.config import BASE_COLUMNS, DENYLIST, FINAL_COLUMNS, ID, MODEL, SCORE, SCORED_COLUMNS
+from propensa.config import BASE_COLUMNS, DENYLIST, FINAL_COLUMNS, ID, LABEL, MODEL, SCORE, SCORED_COLUMNS
 from propensa.functions import round_half_up
 from propensa.operators import metrics as metric_ops
 from propensa.operators import models as model_ops
 from propensa.operators import prep
 from propensa.operators import reports
-from propensa.operators.labels import stratified_split, with_proxy_label
+from propensa.operators.labels import label_stats, stratified_split, with_proxy_label
 from propensa.operators.scoring import log_scale, ml_amounts, scale_stats, tier, tier_cuts, with_investment_totals
 from propensa.plans.base import build_scored
 from propensa.sources import write_csv
@@ -98,6 +98,18 @@ def proxy_label(spark: SparkSession, source_dir: str) -> DataFrame:
     return labelled_scored(spark, source_dir).select(ID, "target_proxy")
 
 
+def label_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four whole-population thresholds behind the proxy label, for auditing it."""
+    stats = label_stats(build_scored(spark, source_dir).scored)
+    rows = [
+        ("inv_last", LABEL.inv_last_p, stats.inv_last),
+        ("inv_hist", LABEL.inv_hist_p, stats.inv_hist),
+        ("ingreso_disponible_mensual", LABEL.prospect_p, stats.disponible),
+        ("riqueza_neta", LABEL.prospect_p, stats.riqueza),
+    ]
+    return spark.createDataFrame(rows, "columna string, p double, valor double")
+
+
 def feature_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     num, cat = feature_columns(labelled_scored(spark, source_dir))
     rows = [(c, "numeric") for c in num] + [(c, "categorical") for c in cat]

@@ -235,3 +235,9 @@ TIER_MIGRATION_SQL = f"""WITH {SCORED_CTES},
 SELECT b.segmento_prioridad AS tier_antes, a.segmento_prioridad AS tier_ahora, count(*) AS clientes
 FROM e_scored b FULL OUTER JOIN scored a ON b.numero_id IS NOT DISTINCT FROM a.numero_id
 GROUP BY 1, 2"""
+
+LABEL_THRESHOLDS_SQL = f"""WITH {LABELLED_CTES}
+SELECT 'inv_last' AS columna, CAST(0.70 AS DOUBLE) AS p, q_last AS valor FROM label_q
+UNION ALL SELECT 'inv_hist', CAST(0.75 AS DOUBLE), q_hist FROM label_q
+UNION ALL SELECT 'ingreso_disponible_mensual', CAST(0.80 AS DOUBLE), q_disp FROM label_q
+UNION ALL SELECT 'riqueza_neta', CAST(0.80 AS DOUBLE), q_riq FROM label_q"""

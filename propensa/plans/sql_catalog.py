@@ -41,6 +41,7 @@ def all_sql() -> dict[str, str]:
         "segment_summary": b.SEGMENT_SUMMARY_SQL,
         "csv_sink": b.SEGMENT_SUMMARY_SQL,
         "proxy_label": s.PROXY_LABEL_SQL,
+        "label_thresholds": s.LABEL_THRESHOLDS_SQL,
         "ml_adjusted_amount": s.ML_ADJUSTED_AMOUNT_SQL,
         "ml_segment_summary": s.ML_SEGMENT_SUMMARY_SQL,
         "population_kpis": s.POPULATION_KPIS_SQL,
