@@ -3,6 +3,7 @@ and the 61-column final base with its reports."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,12 @@ def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = N
     vectors = cut_lineage(features.transform(split, keep=split.columns), "vectors")
     train_vec = vectors.where(F.col("conjunto") == "train")
     test_vec = vectors.where(F.col("conjunto") == "test")
-    fitted = {
-        "logistic": model_ops.fit_logistic(train_vec),
-        "random_forest": model_ops.fit_forest(train_vec),
-    }
+    # The two fits are independent Spark jobs; submitting them together keeps every core busy
+    # while the logistic passes (small, short jobs) run beside the forest's.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logistic = pool.submit(model_ops.fit_logistic, train_vec)
+        forest = pool.submit(model_ops.fit_forest, train_vec)
+        fitted = {"logistic": logistic.result(), "random_forest": forest.result()}
     test_scores = test_vec.select(ID, "target_proxy", "features", "vec")
     for name, model in fitted.items():
         test_scores = model_ops.score(model, test_scores, out=f"p_{name}")
