@@ -15,7 +15,7 @@ from propensa.operators.customers import income_estimate as max_estimate
 from propensa.operators.reports import segment_summary as summarize_tiers
 from propensa.operators.scoring import ScoreRun, score_base
 from propensa.sources import load_sources, source_locations, source_row_counts, write_csv
-from propensa.storage import output_path, publish
+from propensa.storage import cut_lineage, output_path, publish
 
 
 def open_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -23,16 +23,26 @@ def open_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return load_sources(spark, source_locations(source_dir))
 
 
-def build_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer base, published (replacing the previous one) and read back."""
-    frames = open_sources(spark, source_dir)
-    return publish(base_ops.customer_base(frames), output_path(spark, "base_analitica_cliente", scope=source_dir))
+def build_base(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """The customer base, materialized and read back.
 
+    ``published`` writes it to its stable output location, replacing the previous version;
+    otherwise it goes to a fresh intermediate table, so jobs running side by side never
+    overwrite a table another one is reading.
+    """
+    base = base_ops.customer_base(open_sources(spark, source_dir))
+    if published:
+        return publish(base, output_path(spark, "base_analitica_cliente", scope=source_dir))
+    return cut_lineage(base, "base")
 
-def build_scored(spark: SparkSession, source_dir: str) -> ScoreRun:
-    """Scores the published base; the scored base is materialized for the passes after it."""
-    run = score_base(build_base(spark, source_dir), SCORE)
-    scored = publish(run.scored, output_path(spark, "base_analitica_scored", scope=source_dir))
+
+def build_scored(spark: SparkSession, source_dir: str, published: bool = False) -> ScoreRun:
+    """Scores the materialized base; the scored base is materialized for the passes after it."""
+    run = score_base(build_base(spark, source_dir, published), SCORE)
+    if published:
+        scored = publish(run.scored, output_path(spark, "base_analitica_scored", scope=source_dir))
+    else:
+        scored = cut_lineage(run.scored, "scored")
     return ScoreRun(scored, run.scale, run.tier_high, run.tier_mid, run.amount_cap)
 
 
@@ -45,12 +55,13 @@ def load_sources_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_base(spark, source_dir)
+    """The customer base, written to its output location (replacing the previous one)."""
+    return build_base(spark, source_dir, published=True)
 
 
 def scored_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored base; also writes the heuristic tier summary next to it."""
-    run = build_scored(spark, source_dir)
+    run = build_scored(spark, source_dir, published=True)
     write_csv(summarize_tiers(run.scored), output_path(spark, "resumen_segmentos", scope=source_dir), single_file=True)
     return run.scored
 
