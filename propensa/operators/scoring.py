@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from propensa.config import (
     BASE_COLUMNS,
-    ID,
     SCORE,
     TIER_HIGH,
     TIER_LOW,

@@ -134,7 +134,3 @@ def top_customers_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_family_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_family_mix(build_base(spark, source_dir))
-
-
-def exact_quantile_values(spark: SparkSession, source_dir: str) -> dict:
-    return exact_q(_totals(spark, source_dir), list(QUANTILE_COLUMNS), list(PROJECT_PROBS))
