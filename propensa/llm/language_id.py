@@ -135,6 +135,19 @@ def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)
 
 
+def short_lists(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in lists of at most `most` characters, or of one text."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > most:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 def labelled_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Up to SAMPLE_CHARS characters of each language, from SAMPLE_DOCS documents picked by a hash.
 
