@@ -7,7 +7,7 @@ candidates at all, except for documents that hold hardly any others.
 
 Equal sets are one node. Nodes that share a prefix shingle are compared by bitmaps, whose difference
 never exceeds the sets' own, and what is left is verified on the sets. A first round links nodes to
-leaders; the second compares whatever is still apart, so no link between components is missed and
+neighbours; the second compares whatever is still apart, so no link between components is missed and
 groups of near copies don't unfold into all their pairs.
 """
 
@@ -93,11 +93,18 @@ def nodes_of(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).astype(np.int64)
 
 
-def bitmaps(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Per set, a bitmap that each of its hashes flips at one place."""
-    sets = len(starts) - 1
-    place = np.repeat(np.arange(sets), np.diff(starts)) * BITMAP + (hashes & np.uint64(BITMAP - 1)).astype(np.int64)
-    return np.packbits((np.bincount(place, minlength=sets * BITMAP) & 1).astype(bool).reshape(sets, BITMAP), axis=1)
+def bitmap(hashes: np.ndarray) -> bytes:
+    """A bitmap, larger for larger sets, in which each hash flips one place."""
+    size = max(BITMAP, 1 << len(hashes).bit_length())
+    flips = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(flips.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A lower bound of how many hashes are in one set only. The larger bitmap is folded to the smaller one's size."""
+    small, large = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+    folded = np.bitwise_xor.reduce(large.reshape(-1, len(small)), axis=0)
+    return int(np.bitwise_count(folded ^ small).sum())
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
@@ -114,9 +121,9 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
         for batch in slices(batches):
             starts, hashes = shingle_sets(batch["text"].to_pylist())
-            nodes, bits = nodes_of(starts, hashes), bitmaps(starts, hashes)
+            nodes, bits = nodes_of(starts, hashes), [bitmap(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
             none = pa.nulls(len(nodes), pa.list_(pa.int64()))
-            columns = [batch["doc_id"], pa.array(np.diff(starts)), pa.array(nodes), pa.array([b.tobytes() for b in bits], pa.binary()), none, none]
+            columns = [batch["doc_id"], pa.array(np.diff(starts)), pa.array(nodes), pa.array(bits, pa.binary()), none, none]
             yield pa.RecordBatch.from_arrays(columns, names)
             for i, node in enumerate(nodes.tolist()):
                 if node not in seen:
@@ -190,54 +197,52 @@ def shared_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(shared, "shingle long, node long")
 
 
-def near(bits: np.ndarray, sizes: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
-    """Those of the others that may reach 0.8 with set i: 9 * difference <= sum of sizes, or the bitmaps would show it."""
-    different = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-    low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-    return others[(9 * different <= low + high) & (5 * low >= 4 * high)]
-
-
 def candidates(shared: DataFrame, sets: DataFrame, apart: bool) -> DataFrame:
-    """Pairs (`a`, `b`) of nodes to verify, among nodes that share a shingle.
+    """Pairs (`a`, `b`) of nodes that may reach 0.8, among nodes that share a shingle.
 
-    `sets` has node, n, bits and component. At first each node is paired with the first leader that
-    it is near to; `apart` then asks for all near pairs of different components.
+    `sets` has node, n, bits and component. At first each node is paired with its neighbour in order
+    of size, another one for each shingle; `apart` then asks for all pairs of different components.
     """
     buckets = bucket_count(shared.sparkSession)
 
     def pair(table: pa.Table) -> pa.Table:
         shingles, nodes, sizes, groups = (table.column(c).to_numpy() for c in ("shingle", "node", "n", "component"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(nodes), -1)
-        order = np.lexsort((nodes, shingles))
-        cuts = np.flatnonzero(np.diff(shingles[order])) + 1
-        left, right, known = [], [], set()
-        for rows in np.split(order, cuts):
-            key = nodes[rows].tobytes()
-            if len(rows) < 2 or key in known:
-                continue
-            known.add(key)
-            if apart:
-                # Members of the largest component needn't look at each other.
-                own, counts = np.unique(groups[rows], return_counts=True)
-                largest = own[np.argmax(counts)]
-                rest, inside = rows[groups[rows] != largest], rows[groups[rows] == largest]
-                for k, i in enumerate(rest):
-                    others = np.concatenate([inside, rest[k + 1 :]])
-                    found = near(bits, sizes, i, others[groups[others] != groups[i]])
-                    left.append(np.full(len(found), nodes[i]))
-                    right.append(nodes[found])
-            else:
-                while len(rows) > 1:
-                    found = near(bits, sizes, rows[0], rows[1:])
-                    left.append(np.full(len(found), nodes[rows[0]]))
-                    right.append(nodes[found])
-                    rows = rows[1:][~np.isin(rows[1:], found)]
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
+        order = np.lexsort((nodes, sizes, shingles))
+        shingles, nodes, sizes, groups = shingles[order], nodes[order], sizes[order], groups[order]
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if apart:
+            known = set()
+            for rows in np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(shingles)) + 1):
+                if (key := nodes[rows].tobytes()) not in known:
+                    known.add(key)
+                    # Members of the largest component needn't look at each other.
+                    own, counts = np.unique(groups[rows], return_counts=True)
+                    largest = groups[rows] == own[np.argmax(counts)]
+                    rest, inside = rows[~largest], rows[largest]
+                    for k, i in enumerate(rest):
+                        others = np.concatenate([inside, rest[k + 1 :]])
+                        fits = (groups[others] != groups[i]) & (5 * np.minimum(sizes[others], sizes[i]) >= 4 * np.maximum(sizes[others], sizes[i]))
+                        left.append(np.full(fits.sum(), nodes[i]))
+                        right.append(nodes[others[fits]])
+        elif len(nodes):
+            fits = (shingles[1:] == shingles[:-1]) & (5 * sizes[:-1] >= 4 * sizes[1:])
+            left, right = [nodes[:-1][fits]], [nodes[1:][fits]]
+        a, b = np.concatenate(left), np.concatenate(right)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    joined = shared.join(sets, "node").withColumn("bucket", F.pmod("shingle", F.lit(buckets)))
-    return joined.groupBy("bucket").applyInArrow(pair, "a long, b long").distinct()
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # 0.8 is reached if 9 * difference <= sum of sizes, and bitmaps never differ more than their sets.
+            rows = zip(batch["one"].to_pylist(), batch["other"].to_pylist(), batch["total"].to_pylist())
+            keep = pa.array([9 * least_difference(one, other) <= total for one, other, total in rows], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
+
+    joined = shared.join(sets.select("node", "n", "component"), "node").withColumn("bucket", F.pmod("shingle", F.lit(buckets)))
+    pairs = joined.groupBy("bucket").applyInArrow(pair, "a long, b long").distinct()
+    one, other = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("one")), sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("other"))
+    described = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other", (F.col("n_a") + F.col("n_b")).alias("total"))
+    return described.mapInArrow(near, "a long, b long")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.storage import cut_lineage
+
 BLANK = r"[ \t-\r]+"
 BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = r"[^#*$%&|<>]+"
 #: Base rules: words at least, and the percentage of words in repeated three-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Common words per language, and words that the search for them tracks.
@@ -23,8 +24,9 @@ ONE_IN = 1_000
 JUDGED_WORDS = 100
 #: Greatest distances that are kept, for character classes and for common words.
 CLASS_DISTANCE, WORD_DISTANCE = 0.35, 0.6
-#: Character classes counted by what stays when all others are removed; letters of other kinds are the rest.
-CLASSES = {"upper": r"[^A-Z]+", "digits": r"[^0-9]+", "points": r"[^.,;:!?'\"()-]+"}
+#: Characters of the counted classes, as they stand in a pattern's brackets; the rest is other letters and blanks.
+MARKS = {"upper": "A-Z", "digits": "0-9", "points": r".,;:!?'\"()\-", "symbols": "#*$%&|<>"}
+UNMARKED = "[^" + "".join(MARKS.values()) + "]+"
 
 
 def with_words(docs: DataFrame) -> DataFrame:
@@ -58,27 +60,19 @@ def repeated_words(words: DataFrame) -> DataFrame:
 
 
 def counted(words: DataFrame) -> DataFrame:
-    """Adds the base counts and the number of characters in each class."""
+    """Adds the base counts and `classes`, the number of characters in each class.
+
+    Classes are upper case, digits, punctuation, symbols, blanks, and all else. One pass over the
+    text leaves the few characters that the first four are counted in.
+    """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    left = lambda pattern: F.length(F.regexp_replace("text", pattern, "")).cast("long")
-    counts = words.withColumns(
-        {
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.length(F.array_join("words", "")).cast("long"),
-            "n_symbols": left(SYMBOLS),
-            "lines": lines,
-            "n_chars": F.length("text").cast("long"),
-            **{f"n_{name}": left(pattern) for name, pattern in CLASSES.items()},
-        }
-    )
-    dup = F.size("lines") - F.size(F.array_distinct("lines"))
-    return counts.withColumn("n_dup_lines", dup.cast("long")).drop("lines", "text")
-
-
-def class_counts() -> Column:
-    """Counts per character class: upper case, digits, punctuation, symbols, blanks, and all else."""
-    known = [F.col(f"n_{name}") for name in CLASSES] + [F.col("n_symbols"), F.col("n_chars") - F.col("word_chars")]
-    return F.array(*known, F.greatest(F.lit(0), F.col("n_chars") - sum(known[1:], known[0])))
+    sizes = {"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_chars": F.length("text")}
+    found = words.withColumns({**{name: size.cast("long") for name, size in sizes.items()}, "lines": lines, "marks": F.regexp_replace("text", UNMARKED, "")})
+    kinds = [F.length(F.regexp_replace("marks", f"[^{kind}]+", "")).cast("long") for kind in MARKS.values()]
+    found = found.withColumns({"kinds": F.array(*kinds), "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")})
+    blanks = F.col("n_chars") - F.col("word_chars")
+    rest = F.col("word_chars") - F.length("marks")
+    return found.withColumns({"n_symbols": F.get("kinds", F.lit(3)), "classes": F.concat("kinds", F.array(blanks, rest))}).drop("text", "lines", "marks", "kinds", "n_chars")
 
 
 def shares(counts: Column) -> Column:
@@ -93,18 +87,14 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
-def references(words: DataFrame) -> DataFrame:
-    """Per language: its `common` words, and the usual shares of those and of character classes, over all documents."""
-    total = lambda pattern: F.sum(F.length(F.regexp_replace("text", pattern, "")))
-    sizes = words.groupBy("lang").agg(
-        F.count("*").alias("docs"),
-        F.array(*(total(p) for p in CLASSES.values()), total(SYMBOLS), F.sum(F.length("text") - F.length(F.array_join("words", "")))).alias("classes"),
-        F.sum(F.length("text")).alias("chars"),
-    )
+def common_words(words: DataFrame) -> DataFrame:
+    """The most common words of each language over all documents: `lang`, `common`."""
     top = words.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON}, {TRACKED})").alias("top"))
-    rest = F.greatest(F.lit(0), F.col("chars") - F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b))
-    full = sizes.withColumn("classes", F.concat("classes", F.array(rest))).join(top, "lang", "left")
-    return full.select("lang", "docs", shares(F.col("classes")).alias("usual_classes"), F.transform("top", lambda t: t["item"]).alias("common"), shares(F.transform("top", lambda t: t["count"])).alias("usual_words"))
+    return top.select("lang", F.transform("top", lambda t: t["item"]).alias("common"))
+
+
+def summed(counts: str, places: int) -> Column:
+    return F.array(*(F.coalesce(F.sum(F.get(counts, F.lit(i))), F.lit(0)) for i in range(places)))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -117,15 +107,25 @@ def judge(docs: DataFrame) -> DataFrame:
     Null and empty texts fail. Repeated rows each give a row.
     """
     words = with_words(docs)
-    usual = references(words)
-    most = usual.agg(F.sum("docs").alias("all"))
-    usual = usual.join(F.broadcast(most)).where(F.col("docs") * ONE_IN >= F.col("all")).drop("docs", "all")
-    # At most ONE_IN languages have a reference.
-    found = counted(repeated_words(words)).join(F.broadcast(usual), "lang", "left")
+    large = docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).count()
+    least = large.agg(F.sum("count").alias("all"))
+    large = large.join(F.broadcast(least)).where(F.col("count") * ONE_IN >= F.col("all")).select("lang")
+    # At most ONE_IN languages are large enough, so these tables are small.
+    common = common_words(words).join(F.broadcast(large), "lang")
+    found = counted(repeated_words(words)).join(F.broadcast(common), "lang", "left")
     found = found.withColumn("known", F.filter("words", lambda w: F.array_contains("common", w))).drop("words")
-    counts = F.transform("common", lambda c: F.size(F.filter("known", lambda w: w == c)))
+    found = found.withColumn("common_counts", F.transform("common", lambda c: F.size(F.filter("known", lambda w: w == c)).cast("long")))
+    found = cut_lineage(found.drop("known", "common"), "quality-counts")
+    usual = found.groupBy("lang").agg(summed("classes", len(MARKS) + 2).alias("all_classes"), summed("common_counts", COMMON).alias("all_words"))
+    usual = usual.join(F.broadcast(large), "lang").select("lang", shares(F.col("all_classes")).alias("usual_classes"), shares(F.col("all_words")).alias("usual_words"))
+    found = found.join(F.broadcast(usual), "lang", "left")
+    # Languages of few words have fewer common ones than there are places.
+    own_words = F.transform(F.sequence(F.lit(0), F.lit(COMMON - 1)), lambda i: F.coalesce(F.get("common_counts", i), F.lit(0)))
     long = F.col("n_words") >= JUDGED_WORDS
-    found = found.withColumns({"class_distance": F.when(long, jensen_shannon(shares(class_counts()), F.col("usual_classes"))), "word_distance": F.when(long & (F.size("known") > 0), jensen_shannon(shares(counts), F.col("usual_words"))).when(long & F.col("common").isNotNull(), 1.0)})
+    judged = long & F.col("usual_classes").isNotNull()
+    some = F.aggregate(own_words, F.lit(0).cast("long"), lambda a, b: a + b) > 0
+    word_distance = F.when(some, jensen_shannon(shares(own_words), F.col("usual_words"))).otherwise(1.0)
+    found = found.withColumns({"class_distance": F.when(judged, jensen_shannon(shares(F.col("classes")), F.col("usual_classes"))), "word_distance": F.when(judged, word_distance)})
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= WORD_DISTANCE)
     counts_out = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
