@@ -23,6 +23,8 @@ BLANKS = 5
 #: Characters of repeated chunks in a row that make a passage. Its first and last chunk may be cut differently.
 PASSAGE = 120
 
+#: Bytes that the hash looks back.
+WINDOW = 16
 GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, dtype=np.uint16)
 KINDS = {"digests": np.uint64, "rows": np.int64, "starts": np.int64, "lengths": np.int32}
 
@@ -41,6 +43,9 @@ def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     # Scripts without blanks are cut between characters of three bytes and more.
     cut = (SPACE[data] & ~SPACE[following] | (data >= 0x80) & (following >= 0xE0)) & (gear < (1 << 16) // BLANKS)
     text_ends = np.cumsum(sizes)
+    # The hash of a text's first bytes still holds some of the text before, so no cut depends on it.
+    first = ((text_ends - sizes)[:, None] + np.arange(WINDOW - 1)).ravel()
+    cut[first[first < len(cut)]] = False
     ends = np.union1d(np.flatnonzero(cut) + 1, text_ends[sizes > 0])
     starts = np.concatenate([[0], ends[:-1]])
     owner = np.searchsorted(text_ends, starts, "right")

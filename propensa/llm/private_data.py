@@ -36,6 +36,8 @@ TOKEN = re.compile(r"[^\s\"'<>=:,;#*$%&|!?]*[0-9@][^\s\"'<>=:,;#*$%&|!?]*")
 MARKS = re.compile(r"[0-9@]")
 #: Documents that the weights are fitted on.
 SAMPLE = 2_000
+#: Characters of the shortest token that says something about a person on its own.
+SHORTEST = 7
 #: Probability from which a token counts as personal data.
 SURE = 0.95
 ROUNDS = 8
@@ -94,7 +96,9 @@ def nodes(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Nodes:
         if not MARKS.search(text):
             continue
         marked = [(start, end, kind + 1) for kind, start, end in known]
-        marked += [(*m.span(1), len(KINDS)) for m in NAMED_SECRET.finditer(text)]
+        # What is named a secret once is one wherever it stands.
+        secrets = {m.group(1) for m in NAMED_SECRET.finditer(text)}
+        marked += [(*m.span(), len(KINDS)) for secret in secrets for m in re.finditer(re.escape(secret), text)]
         marked.sort()
         last: dict[str, int] = {}
         at = 0
@@ -179,7 +183,7 @@ def all_spans(texts: list[str], weights: Weights) -> list[tuple[list[tuple[int,
         label = chance.argmax(1)
         for i in np.flatnonzero((label > 0) & (chance.max(1) >= SURE)):
             number, start, end = graph.spans[i]
-            if all(end <= a or b <= start for _, a, b in base[number]):
+            if end - start >= SHORTEST and all(end <= a or b <= start for _, a, b in base[number]):
                 spans[number].append((int(label[i]) - 1, start, end))
     return [(known, sorted(found)) for known, found in zip(base, spans)]
 
