@@ -205,6 +205,8 @@ class ModelConfig:
     rf_min_leaf: int = 80
     rf_max_bins: int = 32
     rf_node_memory_mb: int = 1024
+    rf_partitions: int = 16  # at least; each holds at most rf_partition_rows
+    rf_partition_rows: int = 250_000
     decision_threshold: float = 0.5
     top_p: float = 0.90  # top decile starts at this quantile of the probability
     campaign_size: int = 20000

@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 from propensa.config import DENYLIST, ID
 from propensa.operators.quantiles import exact_quantiles
 
-MAX_CATEGORIES = 10_000  # per categorical feature; more is not a categorical feature
-
 
 def feature_selection(schema: T.StructType, denylist: Sequence[str] = DENYLIST) -> tuple[list[str], list[str]]:
     """Columns that survive the denylist, split into numeric and text (categorical)."""
@@ -62,11 +60,17 @@ class FeatureModel:
         return list(self.num_cols) + [f"{c}={v}" for c in self.cat_cols for v in self.categories[c]]
 
     def vector_array(self) -> Column:
-        parts = [self.imputed_numeric(c) / F.lit(self.scales[c]) for c in self.num_cols]
-        for c in self.cat_cols:
-            val = self.imputed_category(c)
-            parts += [F.when(val == F.lit(v), 1.0).otherwise(0.0) for v in self.categories[c]]
-        return F.array(*parts)
+        numbers = F.array(*[self.imputed_numeric(c) / F.lit(self.scales[c]) for c in self.num_cols]).cast("array<double>")
+        return F.concat(numbers, *[self.indicators(c) for c in self.cat_cols if self.categories[c]])
+
+    def indicators(self, c: str) -> Column:
+        """1 at the place of the row's category and 0 elsewhere; one expression however many categories there are."""
+        known = F.split(F.lit("\x1f".join(self.categories[c])), "\x1f")
+        place = F.coalesce(F.array_position(known, self.imputed_category(c)), F.lit(0)) - 1
+        before = F.when(place >= 0, place).otherwise(len(self.categories[c])).cast("int")
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        hit = F.when(place >= 0, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>"))
+        return F.concat(zeros(before), hit, zeros(F.lit(len(self.categories[c]) - 1) - before))
 
     def transform(self, df: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """Adds ``features`` (array<double>) and ``vec`` (ML vector) next to ``keep``."""
@@ -121,10 +125,6 @@ def fit_categories(train: DataFrame, cols: Sequence[str], modes: dict[str, str |
             )
         )
     ).where(F.col("value").isNotNull())
-    distinct = stacked.groupBy("feature").agg(F.count_distinct("value").alias("n"))
-    too_many = [r["feature"] for r in distinct.collect() if r["n"] > MAX_CATEGORIES]
-    if too_many:
-        raise ValueError(f"too many categories to one-hot encode: {too_many}")
     rows = stacked.distinct().collect()
     cats: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propensa.config import CUSTOMERS, ESTIMATES, ID, LEDGERS, LOADED_AT, LedgerSpec
 from propensa.functions import month_of
@@ -39,6 +40,16 @@ def orphan_ids(frames: Mapping[str, DataFrame], specs: Iterable[LedgerSpec] = LE
     return counts.join(known, ID, "left_anti").select("fuente", ID, "filas")
 
 
+def distinct_text(df: DataFrame, column: str) -> Column:
+    """Text that is equal exactly for equal values: timestamps as UTC microseconds, and 0.0 for -0.0."""
+    kind, value = df.schema[column].dataType, F.col(column)
+    if isinstance(kind, T.TimestampType):
+        value = F.unix_micros(value)
+    elif isinstance(kind, (T.DoubleType, T.FloatType)):
+        value = value + F.lit(0.0)
+    return value.cast("string")
+
+
 def source_quality_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and column: rows, NULLs and exact distinct non-NULL values.
 
@@ -62,9 +73,8 @@ def source_quality_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
         values = df.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).cast("string").alias("valor")) for c in cols]))
+            F.inline(F.array(*[F.struct(F.lit(c).alias("columna"), distinct_text(df, c).alias("valor")) for c in cols]))
         ).where(F.col("valor").isNotNull())
-        # Text of a timestamp or double identifies the value exactly, so distinct text = distinct value.
         distinct = values.distinct().groupBy("columna").agg(F.count(F.lit(1)).alias("distintos"))
         prof = null_long.join(distinct, "columna", "left").select(
             F.lit(name).alias("fuente"),
@@ -123,8 +133,8 @@ def month_end(fecha) -> "F.Column":
 
 
 def late_deadline(fecha, days: int = LATE_ALLOWANCE_DAYS) -> "F.Column":
-    """Month end plus the allowance, as an exact number of 24-hour days."""
-    return month_end(fecha) + F.expr(f"INTERVAL '{int(days)}' DAY")
+    """Month end plus the allowance, as an exact number of 24-hour days in any session time zone."""
+    return F.timestamp_seconds(F.unix_seconds(month_end(fecha)) + int(days) * 86_400)
 
 
 def late_ledger_rows(stacked: DataFrame, days: int = LATE_ALLOWANCE_DAYS) -> DataFrame:

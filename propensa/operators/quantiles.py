@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_DIRECT = 2_000_000
 _ACCURACY = 100_000
-_MAX_ROUNDS = 12
 
 
 @dataclass
@@ -45,6 +44,7 @@ class _Target:
     size: int = 0  # values inside [lo, hi]
     value: float | None = None
     margin: float = 8.0 / _ACCURACY
+    stuck: bool = False  # the last bracket was no smaller than the interval
 
     @property
     def done(self) -> bool:
@@ -88,10 +88,7 @@ def select_ranks(
     """
     targets = [_Target(g, k, size=counts[g]) for g, ks in ranks.items() for k in sorted(ks)]
     v = F.col("v")
-    for _ in range(_MAX_ROUNDS):
-        big = [t for t in targets if not t.done and t.size > max_direct]
-        if not big:
-            break
+    while big := [t for t in targets if not t.done and t.size > max_direct]:
         _narrow(long_df, big)
     open_targets = [t for t in targets if not t.done]
     if open_targets:
@@ -112,6 +109,8 @@ def _narrow(long_df: DataFrame, big: list[_Target]) -> None:
         )
     row = long_df.agg(*brackets).first()
     cand = [(row[f"b{i}"][0], row[f"b{i}"][1]) for i in range(len(big))]
+    # Where sampled ranks no longer help, the values' middle does: half of a finite interval.
+    cand = [(t.lo, t.lo / 2 + t.hi / 2) if t.stuck and t.lo < t.hi else c for t, c in zip(big, cand)]
     # Pass 2: exact counts below and inside each bracket prove (or refute) it.
     counters = []
     for i, (t, (lo, hi)) in enumerate(zip(big, cand)):
@@ -122,9 +121,14 @@ def _narrow(long_df: DataFrame, big: list[_Target]) -> None:
     for i, (t, (lo, hi)) in enumerate(zip(big, cand)):
         below, inside = row[f"below{i}"], row[f"inside{i}"]
         if below <= t.rank < below + inside:
+            t.stuck = inside == t.size and t.lo is not None and t.hi is not None
             t.lo, t.hi, t.below, t.size = lo, hi, below, inside
             if lo == hi:
                 t.value = float(lo)
+        elif t.stuck:
+            t.lo, t.below, t.size = math.nextafter(hi, math.inf), below + inside, t.size - inside
+            if t.lo >= t.hi:
+                t.value = float(t.hi)
         else:
             t.margin = min(1.0, t.margin * 4)
 

@@ -62,9 +62,12 @@ def population_kpis(labelled: DataFrame) -> DataFrame:
     )
 
 
+WHITE_SPACE = " \t\n\x0b\f\r\xa0"
+
+
 def normalized_segment() -> Column:
     """Commercial segment with surrounding white space removed and lower-cased."""
-    return F.lower(F.trim(F.col("desc_segmento")))
+    return F.lower(F.btrim(F.col("desc_segmento"), F.lit(WHITE_SPACE)))
 
 
 def tier_mix_by_segment(scored: DataFrame) -> DataFrame:

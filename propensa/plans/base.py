@@ -15,7 +15,7 @@ from propensa.operators.customers import income_estimate as max_estimate
 from propensa.operators.reports import segment_summary as summarize_tiers
 from propensa.operators.scoring import ScoreRun, score_base
 from propensa.sources import load_sources, source_locations, source_row_counts, write_csv
-from propensa.storage import cut_lineage, output_path, publish
+from propensa.storage import cut_lineage, output_path, publish, publish_with
 
 
 def open_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -26,7 +26,7 @@ def open_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def build_base(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The customer base, materialized and read back.
 
-    ``published`` writes it to its stable output location, replacing the previous version;
+    ``published`` makes it the current version at its stable output location;
     otherwise it goes to a fresh intermediate table, so jobs running side by side never
     overwrite a table another one is reading.
     """
@@ -62,7 +62,8 @@ def customer_base(spark: SparkSession, source_dir: str) -> DataFrame:
 def scored_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored base; also writes the heuristic tier summary next to it."""
     run = build_scored(spark, source_dir, published=True)
-    write_csv(summarize_tiers(run.scored), output_path(spark, "resumen_segmentos", scope=source_dir), single_file=True)
+    path = output_path(spark, "resumen_segmentos", scope=source_dir)
+    publish_with(spark, path, lambda version: write_csv(summarize_tiers(run.scored), version, single_file=True))
     return run.scored
 
 

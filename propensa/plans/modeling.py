@@ -20,7 +20,7 @@ from propensa.operators.labels import label_stats, stratified_split, with_proxy_
 from propensa.operators.scoring import log_scale, ml_amounts, scale_stats, tier, tier_cuts, with_investment_totals
 from propensa.plans.base import build_scored
 from propensa.sources import write_csv
-from propensa.storage import cut_lineage, output_path
+from propensa.storage import cut_lineage, output_path, publish_with
 
 MODEL_NAMES = ("logistic", "random_forest")
 
@@ -208,7 +208,8 @@ def batch_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out metrics of both models, best first; also written as the metrics table."""
     board = run_final(spark, source_dir).leaderboard
-    write_csv(board, output_path(spark, "modelo_metricas", scope=source_dir), single_file=True)
+    path = output_path(spark, "modelo_metricas", scope=source_dir)
+    publish_with(spark, path, lambda version: write_csv(board, version, single_file=True))
     return board
 
 

@@ -9,6 +9,7 @@ outputs stay visible until the new month's are complete.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,18 @@ OUTPUTS = (
 )
 
 
-def run_label(frames: dict[str, DataFrame]) -> str:
-    """The run's month: the latest cut month present in the ledgers."""
+def run_label(spark: SparkSession, source_dir: str, frames: dict[str, DataFrame]) -> str:
+    """The latest cut month in the ledgers, and a fingerprint of the source files.
+
+    New or changed files give another name, so a run never mixes or repeats an earlier state.
+    """
     row = stacked_ledgers(frames).agg(F.max(F.substring("fecha", 1, 7)).alias("m")).first()
-    return row["m"] or "empty"
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    states = [
+        spark.read.parquet(f"{source_dir}/{name}.parquet").select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+        for name in sorted(frames)
+    ]
+    return f"{row['m'] or 'empty'}-{hashlib.md5(repr(states).encode()).hexdigest()[:12]}"
 
 
 def monthly_recalculation(
@@ -52,7 +61,7 @@ def monthly_recalculation(
     """
     root = (root or output_path(spark, "monthly", scope=source_dir)).rstrip("/")
     frames = open_sources(spark, source_dir)  # fails early, naming a missing source
-    label = label or run_label(frames)
+    label = label or run_label(spark, source_dir, frames)
     run_dir = f"{root}/runs/{label}"
     state: dict = {}
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from propensa.operators.reports import segment_summary
 from propensa.plans.base import build_scored, open_sources
 from propensa.sources import read_csv, write_csv
-from propensa.storage import output_path
+from propensa.storage import output_path, publish_with
 
 # A cross-source question asked in SQL: savings and investment holdings per commercial segment,
 # from a CTE per ledger and a derived table over the deduplicated customers.
@@ -57,5 +57,6 @@ SUMMARY_SCHEMA = T.StructType(
 def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the tier summary as one headed CSV file and returns the file read back."""
     path = output_path(spark, "resumen_segmentos", scope=source_dir)
-    write_csv(segment_summary(build_scored(spark, source_dir).scored), path, single_file=True)
-    return read_csv(spark, path, SUMMARY_SCHEMA, null_tokens=()).orderBy("segmento_prioridad")
+    summary = segment_summary(build_scored(spark, source_dir).scored)
+    version = publish_with(spark, path, lambda version: write_csv(summary, version, single_file=True))
+    return read_csv(spark, version, SUMMARY_SCHEMA, null_tokens=()).orderBy("segmento_prioridad")

@@ -1,19 +1,21 @@
 """Where jobs write: published tables and lineage cuts in the cluster's shared folder.
 
 The shared folder is the one the cluster names in ``spark.checkpoint.dir`` (or the context's
-checkpoint directory). Published outputs live at stable paths under it and are replaced on each
-run; intermediate tables that cut a long lineage get a fresh path per call, so concurrent jobs
+checkpoint directory). Published outputs live at stable paths under it, each run as a new version; intermediate tables that cut a long lineage get a fresh path per call, so concurrent jobs
 never overwrite each other's inputs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 APP_FOLDER = "propensa"
 
@@ -28,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "no shared folder: set spark.checkpoint.dir to a location every executor can reach"
             )
@@ -55,10 +57,27 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish_with(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new version of the output at ``path``, then make it the current one.
+
+    Earlier versions stay as they are, so results that still read them keep working, and a write
+    that stops halfway changes nothing for readers. Returns the new version's folder.
+    """
+    version = f"{path}/versions/{uuid.uuid4().hex}"
+    write(version)
+    made = spark.createDataFrame([(version,)], "version string").withColumn("made_at", F.current_timestamp())
+    made.coalesce(1).write.mode("append").parquet(f"{path}/current")
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the latest complete version of the output at ``path``."""
+    return spark.read.parquet(f"{path}/current").orderBy(F.col("made_at").desc()).first()["version"]
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing the previous version, and read it back."""
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as a new version of the Parquet output at ``path``, and read it back."""
+    return df.sparkSession.read.parquet(publish_with(df.sparkSession, path, lambda version: write_table(df, version)))
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
