@@ -114,7 +114,9 @@ def judge(docs: DataFrame) -> DataFrame:
     common = common_words(words).join(F.broadcast(large), "lang")
     found = counted(repeated_words(words)).join(F.broadcast(common), "lang", "left")
     found = found.withColumn("known", F.filter("words", lambda w: F.array_contains("common", w))).drop("words")
-    found = found.withColumn("common_counts", F.transform("common", lambda c: F.size(F.filter("known", lambda w: w == c)).cast("long")))
+    # Naming `known` twice keeps the optimizer from moving its filter into the loop over common words.
+    counts = F.transform("common", lambda c: F.size(F.filter("known", lambda w: w == c)).cast("long"))
+    found = found.withColumn("common_counts", F.when(F.size("known") > 0, counts).otherwise(F.transform("common", lambda c: F.lit(0).cast("long"))))
     found = cut_lineage(found.drop("known", "common"), "quality-counts")
     usual = found.groupBy("lang").agg(summed("classes", len(MARKS) + 2).alias("all_classes"), summed("common_counts", COMMON).alias("all_words"))
     usual = usual.join(F.broadcast(large), "lang").select("lang", shares(F.col("all_classes")).alias("usual_classes"), shares(F.col("all_words")).alias("usual_words"))
