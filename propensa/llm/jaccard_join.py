@@ -5,10 +5,11 @@ Two sets with a similarity of 0.8 share a shingle among the first fifth of each,
 shared ones are then certain: at least one of them isn't frequent. So frequent shingles lead to no
 candidates at all, except for documents that hold hardly any others.
 
-Equal sets are one node. Nodes that share a prefix shingle are compared by bitmaps, whose difference
-never exceeds the sets' own, and what is left is verified on the sets. A first round links nodes to
-leaders; the second compares whatever is still apart, so no link between components is missed and
-groups of near copies don't unfold into all their pairs.
+Equal sets are one node. Shingles that the same nodes share are one meeting of those nodes, however
+many there are. Nodes that meet are compared by bitmaps, whose difference never exceeds the sets' own,
+and what is left is verified on the sets. A first round verifies each node with one leader; the second
+compares whatever is still apart, so no link between components is missed and groups of near copies
+don't unfold into all their pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ HASH_BITS = 48
 COUNTED = 0.3
 #: Frequent: in more than one of so many sets, and in so many at least. Bounds how many there can be.
 ONE_IN, LEAST = 5_000, 16
+#: Fewest bits in a set's bitmap.
 BITMAP = 1024
 #: Hashes held by a task before it passes them on.
 HELD = 1 << 20
@@ -93,11 +95,20 @@ def nodes_of(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).astype(np.int64)
 
 
-def bitmaps(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def widths(sizes: np.ndarray) -> np.ndarray:
+    """Bits in the bitmap of sets of these sizes: a power of two, no less than the size."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes, BITMAP))).astype(np.int64)
+
+
+def bitmaps(starts: np.ndarray, hashes: np.ndarray) -> list[bytes]:
     """Per set, a bitmap that each of its hashes flips at one place."""
-    sets = len(starts) - 1
-    place = np.repeat(np.arange(sets), np.diff(starts)) * BITMAP + (hashes & np.uint64(BITMAP - 1)).astype(np.int64)
-    return np.packbits((np.bincount(place, minlength=sets * BITMAP) & 1).astype(bool).reshape(sets, BITMAP), axis=1)
+    sizes = np.diff(starts)
+    width = widths(sizes)
+    ends = np.cumsum(width)
+    place = np.repeat(ends - width, sizes) + (hashes.astype(np.int64) & (np.repeat(width, sizes) - 1))
+    bits = np.zeros(int(width.sum()) // 8, np.uint8)
+    np.bitwise_xor.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+    return [bits[a:b].tobytes() for a, b in zip((ends - width) // 8, ends // 8)]
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
@@ -116,7 +127,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             starts, hashes = shingle_sets(batch["text"].to_pylist())
             nodes, bits = nodes_of(starts, hashes), bitmaps(starts, hashes)
             none = pa.nulls(len(nodes), pa.list_(pa.int64()))
-            columns = [batch["doc_id"], pa.array(np.diff(starts)), pa.array(nodes), pa.array([b.tobytes() for b in bits], pa.binary()), none, none]
+            columns = [batch["doc_id"], pa.array(np.diff(starts)), pa.array(nodes), pa.array(bits, pa.binary()), none, none]
             yield pa.RecordBatch.from_arrays(columns, names)
             for i, node in enumerate(nodes.tolist()):
                 if node not in seen:
@@ -151,7 +162,7 @@ def prefix(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def shared_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """`shingle` and `node` for every prefix shingle that two nodes or more have in common."""
+    """Meetings: `meeting` and `node` for every set of two nodes or more that have a prefix shingle in common."""
     buckets = bucket_count(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,40 +193,59 @@ def shared_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         shingles, nodes = shingles[order], nodes[order]
         new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (nodes[1:] != nodes[:-1])])
         shingles, nodes = shingles[new], nodes[new]
-        same = shingles[1:] == shingles[:-1]
-        both = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        return pa.table({"shingle": shingles[both].astype(np.int64), "node": nodes[both]})
+        starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        counts = np.diff([*starts, len(nodes)])
+        meetings = mix(np.add.reduceat(mix(nodes.astype(np.uint64)), starts))
+        first = np.zeros(len(starts), bool)
+        first[np.unique(meetings, return_index=True)[1]] = True
+        kept = np.repeat(first & (counts > 1), counts)
+        return pa.table({"meeting": np.repeat(meetings, counts)[kept].astype(np.int64), "node": nodes[kept]})
 
     packed = only(docs).mapInArrow(run, "bucket long, shingles binary, nodes binary")
-    return packed.groupBy("bucket").applyInArrow(shared, "shingle long, node long")
+    return packed.groupBy("bucket").applyInArrow(shared, "meeting long, node long").distinct()
+
 
+class Bitmaps:
+    """The bitmaps of a table's rows, by width."""
 
-def near(bits: np.ndarray, sizes: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
-    """Those of the others that may reach 0.8 with set i: 9 * difference <= sum of sizes, or the bitmaps would show it."""
-    different = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-    low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-    return others[(9 * different <= low + high) & (5 * low >= 4 * high)]
+    def __init__(self, bits: pa.ChunkedArray, sizes: np.ndarray):
+        self.sizes, self.width, self.place, self.rows = sizes, widths(sizes), np.zeros(len(sizes), np.int64), {}
+        for width in np.unique(self.width):
+            own = np.flatnonzero(self.width == width)
+            self.place[own] = np.arange(len(own))
+            self.rows[width] = np.frombuffer(b"".join(bits.take(pa.array(own)).to_pylist()), np.uint64).reshape(len(own), -1)
+
+    def folded(self, rows: np.ndarray, width: int, to: int) -> np.ndarray:
+        """These rows of one width, as they would be with fewer bits."""
+        return np.bitwise_xor.reduce(self.rows[width][self.place[rows]].reshape(len(rows), -1, to // 64), axis=1)
+
+    def near(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that may reach 0.8 with set i: 9 * difference <= sum of sizes, or the bitmaps would show it."""
+        low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
+        others = others[5 * low >= 4 * high]
+        keep = np.zeros(len(others), bool)
+        for width in np.unique(self.width[others]):
+            at = np.flatnonzero(self.width[others] == width)
+            to = min(width, self.width[i])
+            different = np.bitwise_count(self.folded(others[at], width, to) ^ self.folded(np.array([i]), self.width[i], to)).sum(axis=1, dtype=np.int64)
+            keep[at] = 9 * different <= self.sizes[others[at]] + self.sizes[i]
+        return others[keep]
 
 
 def candidates(shared: DataFrame, sets: DataFrame, apart: bool) -> DataFrame:
-    """Pairs (`a`, `b`) of nodes to verify, among nodes that share a shingle.
+    """Pairs (`a`, `b`) of nodes to verify, among nodes that meet.
 
-    `sets` has node, n, bits and component. At first each node is paired with the first leader that
+    `sets` has node, n, bits and component. At first each node is paired with the smallest leader that
     it is near to; `apart` then asks for all near pairs of different components.
     """
     buckets = bucket_count(shared.sparkSession)
 
     def pair(table: pa.Table) -> pa.Table:
-        shingles, nodes, sizes, groups = (table.column(c).to_numpy() for c in ("shingle", "node", "n", "component"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(nodes), -1)
-        order = np.lexsort((nodes, shingles))
-        cuts = np.flatnonzero(np.diff(shingles[order])) + 1
-        left, right, known = [], [], set()
-        for rows in np.split(order, cuts):
-            key = nodes[rows].tobytes()
-            if len(rows) < 2 or key in known:
-                continue
-            known.add(key)
+        meetings, nodes, sizes, groups = (table.column(c).to_numpy() for c in ("meeting", "node", "n", "component"))
+        bitmaps = Bitmaps(table.column("bits"), sizes)
+        order = np.lexsort((nodes, meetings))
+        left, right = [], []
+        for rows in np.split(order, np.flatnonzero(np.diff(meetings[order])) + 1):
             if apart:
                 # Members of the largest component needn't look at each other.
                 own, counts = np.unique(groups[rows], return_counts=True)
@@ -223,27 +253,29 @@ def candidates(shared: DataFrame, sets: DataFrame, apart: bool) -> DataFrame:
                 rest, inside = rows[groups[rows] != largest], rows[groups[rows] == largest]
                 for k, i in enumerate(rest):
                     others = np.concatenate([inside, rest[k + 1 :]])
-                    found = near(bits, sizes, i, others[groups[others] != groups[i]])
+                    found = bitmaps.near(i, others[groups[others] != groups[i]])
                     left.append(np.full(len(found), nodes[i]))
                     right.append(nodes[found])
             else:
                 while len(rows) > 1:
-                    found = near(bits, sizes, rows[0], rows[1:])
+                    found = bitmaps.near(rows[0], rows[1:])
                     left.append(np.full(len(found), nodes[rows[0]]))
                     right.append(nodes[found])
                     rows = rows[1:][~np.isin(rows[1:], found)]
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+        if not apart:
+            pairs = pairs[:, np.unique(pairs[0], return_index=True)[1]]
+        return pa.table({"a": pairs[1], "b": pairs[0]})
 
-    joined = shared.join(sets, "node").withColumn("bucket", F.pmod("shingle", F.lit(buckets)))
-    return joined.groupBy("bucket").applyInArrow(pair, "a long, b long").distinct()
+    joined = shared.join(sets, "node").withColumn("bucket", F.pmod("meeting", F.lit(buckets)))
+    pairs = joined.groupBy("bucket").applyInArrow(pair, "a long, b long")
+    return pairs.distinct() if apart else pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
-    """Those pairs whose sets have a similarity of 0.8 or more. The texts are read again for their nodes only."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").select(F.col("doc_id").alias("id")).distinct()
+def shingles_of(nodes: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """`node` and its packed `hashes`, read again from one text of each of the nodes."""
+    ids = described.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -251,20 +283,24 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFra
             owned = [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(nodes_of(starts, hashes)), pa.array(owned, pa.binary())], ["node", "hashes"])
 
+    return only(docs).join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(run, "node long, hashes binary")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """Those pairs whose sets have a similarity of 0.8 or more; a pair can come twice."""
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
-                both = np.concatenate([np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)])
+            for one, other in zip(batch["one"], batch["other"]):
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other)])
                 both.sort()
                 keep.append(9 * int((both[1:] == both[:-1]).sum()) >= 4 * len(both))
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(keep)), batch["b"].filter(pa.array(keep))], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(keep, pa.bool_())), batch["b"].filter(pa.array(keep, pa.bool_()))], ["a", "b"])
 
-    wanted = only(docs).join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = wanted.mapInArrow(run, "node long, hashes binary").join(nodes, "node").dropDuplicates(["node"])
-    sets = cut_lineage(sets, "shingle-sets")
-    joined = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-    return joined.select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
+    leaders = shingles_of(pairs.select(F.col("a").alias("node")).distinct(), docs, described).toDF("a", "one")
+    members = shingles_of(pairs.select(F.col("b").alias("node")).distinct(), docs, described).toDF("b", "other")
+    return pairs.join(members, "b").join(leaders, "a").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -283,8 +319,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     joined = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = shared.join(joined.select("node", "component"), "node").groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = candidates(shared.join(split.select("shingle"), "shingle"), joined, apart=True).join(first, ["a", "b"], "left_anti")
+    split = shared.join(joined.select("node", "component"), "node").groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rest = candidates(shared.join(split.select("meeting"), "meeting"), joined, apart=True).join(first, ["a", "b"], "left_anti")
     rest = cut_lineage(rest, "pairs")
     if not rest.isEmpty():
         links = links.union(verified(rest, docs, described))
