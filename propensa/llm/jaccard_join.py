@@ -7,9 +7,10 @@ candidates at all, except for documents that hold hardly any others.
 
 Equal sets are one node. Shingles that the same nodes share are one meeting of those nodes, however
 many there are. Nodes that meet are compared by bitmaps, whose difference never exceeds the sets' own,
-and what is left is verified on the sets. A first round verifies each node with one leader; the second
-compares whatever is still apart, so no link between components is missed and groups of near copies
-don't unfold into all their pairs.
+and what is left is verified on the sets. A first round verifies each node with the nearest of its
+leaders, a second with the nearest node of another component. The third compares whatever is still
+apart, so no link between components is missed and groups of near copies don't unfold into all their
+pairs.
 """
 
 from __future__ import annotations
@@ -219,24 +220,28 @@ class Bitmaps:
         """These rows of one width, as they would be with fewer bits."""
         return np.bitwise_xor.reduce(self.rows[width][self.place[rows]].reshape(len(rows), -1, to // 64), axis=1)
 
-    def near(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others that may reach 0.8 with set i: 9 * difference <= sum of sizes, or the bitmaps would show it."""
+    def near(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that may reach 0.8 with set i, and how far they are from it.
+
+        At 0.8, 9 * difference <= sum of sizes, and the bitmaps never differ in more places than the sets.
+        """
         low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
         others = others[5 * low >= 4 * high]
-        keep = np.zeros(len(others), bool)
+        far = np.zeros(len(others))
         for width in np.unique(self.width[others]):
             at = np.flatnonzero(self.width[others] == width)
             to = min(width, self.width[i])
             different = np.bitwise_count(self.folded(others[at], width, to) ^ self.folded(np.array([i]), self.width[i], to)).sum(axis=1, dtype=np.int64)
-            keep[at] = 9 * different <= self.sizes[others[at]] + self.sizes[i]
-        return others[keep]
+            far[at] = 9 * different / (self.sizes[others[at]] + self.sizes[i])
+        return others[far <= 1], far[far <= 1]
 
 
-def candidates(shared: DataFrame, sets: DataFrame, apart: bool) -> DataFrame:
+def candidates(shared: DataFrame, sets: DataFrame, choice: str) -> DataFrame:
     """Pairs (`a`, `b`) of nodes to verify, among nodes that meet.
 
-    `sets` has node, n, bits and component. At first each node is paired with the smallest leader that
-    it is near to; `apart` then asks for all near pairs of different components.
+    `sets` has node, n, bits and component. With the choice `leader`, each node is paired with the
+    nearest of the leaders it meets; with `apart`, with the nearest node of another component; `all`
+    gives every near pair of different components.
     """
     buckets = bucket_count(shared.sparkSession)
 
@@ -244,33 +249,44 @@ def candidates(shared: DataFrame, sets: DataFrame, apart: bool) -> DataFrame:
         meetings, nodes, sizes, groups = (table.column(c).to_numpy() for c in ("meeting", "node", "n", "component"))
         bitmaps = Bitmaps(table.column("bits"), sizes)
         order = np.lexsort((nodes, meetings))
-        left, right = [], []
+        partners, own, distances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+
+        def add(a: np.ndarray, b: np.ndarray, far: np.ndarray) -> None:
+            partners.append(nodes[a])
+            own.append(nodes[b])
+            distances.append(far)
+
         for rows in np.split(order, np.flatnonzero(np.diff(meetings[order])) + 1):
-            if apart:
-                # Members of the largest component needn't look at each other.
-                own, counts = np.unique(groups[rows], return_counts=True)
-                largest = own[np.argmax(counts)]
-                rest, inside = rows[groups[rows] != largest], rows[groups[rows] == largest]
-                for k, i in enumerate(rest):
-                    others = np.concatenate([inside, rest[k + 1 :]])
-                    found = bitmaps.near(i, others[groups[others] != groups[i]])
-                    left.append(np.full(len(found), nodes[i]))
-                    right.append(nodes[found])
-            else:
+            if choice == "leader":
                 while len(rows) > 1:
-                    found = bitmaps.near(rows[0], rows[1:])
-                    left.append(np.full(len(found), nodes[rows[0]]))
-                    right.append(nodes[found])
+                    found, far = bitmaps.near(rows[0], rows[1:])
+                    add(np.full(len(found), rows[0]), found, far)
                     rows = rows[1:][~np.isin(rows[1:], found)]
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
-        pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
-        if not apart:
-            pairs = pairs[:, np.unique(pairs[0], return_index=True)[1]]
-        return pa.table({"a": pairs[1], "b": pairs[0]})
+                continue
+            # Members of the largest component needn't look at each other.
+            names, counts = np.unique(groups[rows], return_counts=True)
+            largest = groups[rows] == names[np.argmax(counts)]
+            rest, inside = rows[~largest], rows[largest]
+            for k, i in enumerate(rest):
+                others = np.concatenate([inside, rest[k + 1 :]])
+                found, far = bitmaps.near(i, others[groups[others] != groups[i]])
+                if choice == "apart" and len(found):
+                    nearest = np.argmin(far)
+                    found, far = found[[nearest]], far[[nearest]]
+                add(found, np.full(len(found), i), far)
+        a, b, far = (np.concatenate(x) for x in (partners, own, distances))
+        if choice == "all":
+            a, b = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+            return pa.table({"a": a, "b": b, "far": np.zeros(len(a))})
+        order = np.lexsort((a, far, b))
+        order = order[np.unique(b[order], return_index=True)[1]]
+        return pa.table({"a": a[order], "b": b[order], "far": far[order]})
 
     joined = shared.join(sets, "node").withColumn("bucket", F.pmod("meeting", F.lit(buckets)))
-    pairs = joined.groupBy("bucket").applyInArrow(pair, "a long, b long")
-    return pairs.distinct() if apart else pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    pairs = joined.groupBy("bucket").applyInArrow(pair, "a long, b long, far double")
+    if choice == "all":
+        return pairs.select("a", "b").distinct()
+    return pairs.groupBy("b").agg(F.min(F.struct("far", "a")).alias("nearest")).select("nearest.a", "b")
 
 
 def shingles_of(nodes: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
@@ -314,16 +330,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     described = cut_lineage(describe_sets(docs), "sets")
     shared = cut_lineage(shared_prefixes(docs, frequent_shingles(described)), "shared-prefixes")
     sets = described.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
-    first = cut_lineage(candidates(shared, sets.withColumn("component", F.col("node")), apart=False), "pairs")
-    links = cut_lineage(verified(first, docs, described), "links")
+    pairs = cut_lineage(candidates(shared, sets.withColumn("component", F.col("node")), "leader"), "pairs")
+    links = cut_lineage(verified(pairs, docs, described), "links")
     groups = connected_components(links)
-
-    joined = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = shared.join(joined.select("node", "component"), "node").groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = candidates(shared.join(split.select("meeting"), "meeting"), joined, apart=True).join(first, ["a", "b"], "left_anti")
-    rest = cut_lineage(rest, "pairs")
-    if not rest.isEmpty():
-        links = links.union(verified(rest, docs, described))
+    for choice in ("apart", "all"):
+        joined = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = shared.join(joined.select("node", "component"), "node").groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        pairs = cut_lineage(candidates(shared.join(split.select("meeting"), "meeting"), joined, choice), "pairs")
+        if pairs.isEmpty():
+            break
+        links = cut_lineage(links.union(verified(pairs, docs, described)), "links")
         groups = connected_components(links)
 
     members = described.where("node is not null").select("doc_id", "n", "node").join(groups, "node", "left")
