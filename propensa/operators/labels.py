@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.config import ID, LABEL, MODEL, LabelConfig
 from propensa.operators.quantiles import exact_quantiles
-from propensa.operators.ranks import DEFAULT_MAX_DIRECT, running_totals
 from propensa.operators.scoring import inv_hist, inv_last, inv_months
 
 
@@ -88,27 +88,46 @@ def split_key(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(ID).cast("string")))
 
 
+def quota_cuts(keyed: DataFrame, label: str, quotas: dict[int, int]) -> dict[int, str]:
+    """Per class, the text that exactly its quota of the hexadecimal keys in ``_key`` sort before.
+
+    Each pass counts keys by three more digits within the one prefix where the quota runs out, so a
+    class gives at most 4,096 counts a pass, and a billion rows need about four passes.
+    """
+    cuts, prefixes, left = {}, {c: "" for c in quotas}, dict(quotas)
+    digits = 0
+    while prefixes:
+        digits += 3
+        inside = [(F.col(label) == c) & F.col("_key").startswith(prefix) for c, prefix in prefixes.items()]
+        counted = keyed.where(reduce(Column.__or__, inside)).groupBy(label, F.substring("_key", 1, digits).alias("prefix")).count()
+        found = sorted((r[label], r["prefix"], r["count"]) for r in counted.collect())
+        for c in list(prefixes):
+            cuts[c] = "g"  # sorts after every key: the whole class, unless the quota runs out below
+            for _, prefix, n in (row for row in found if row[0] == c):
+                if left[c] < n:
+                    cuts[c] = prefix
+                    break
+                left[c] -= n
+            if left[c] == 0 or cuts[c] == "g" or digits > 32:
+                del prefixes[c]
+            else:
+                prefixes[c] = cuts[c]
+    return cuts
+
+
 def stratified_split(
     labelled: DataFrame,
     label: str = "target_proxy",
     fraction: float = MODEL.test_fraction,
     seed: int = MODEL.seed,
-    max_direct: int = DEFAULT_MAX_DIRECT,
 ) -> DataFrame:
     """Adds ``conjunto`` = 'test' for the first quota of each class in seeded key order.
 
-    The rank inside a class is a running count over buckets of the key's leading hex digits
-    (uniform, so the buckets are balanced), never a window over a whole class.
+    Ids must be unique. Each row is compared with its class's cut, so no row moves between tasks.
     """
-    counts = {r[label]: r["n"] for r in labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = holdout_quotas(counts, fraction)
-    n_buckets = max(1, math.ceil(max(counts.values(), default=0) * 2 / max_direct))
-    keyed = labelled.withColumn("_key", split_key(seed)).withColumn("_one", F.lit(1))
-    lead = F.conv(F.substring("_key", 1, 12), 16, 10).cast("double")
-    bucket = F.floor(lead * F.lit(n_buckets / float(16**12))) if n_buckets > 1 else F.lit(0)
-    ranked = running_totals(
-        keyed, label, [F.col("_key"), F.col(ID).asc_nulls_last()], ["_one"], bucket=bucket, max_direct=max_direct
-    )
-    quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])[F.col(label)]
-    conjunto = F.when(F.col("_one_before") < quota, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("conjunto", conjunto).drop("_key", "_one", "_one_before")
+    keyed = labelled.select(label, split_key(seed).alias("_key"))
+    counts = {r[label]: r["count"] for r in keyed.groupBy(label).count().collect()}
+    conjunto = F.lit("train")
+    for c, cut in quota_cuts(keyed, label, holdout_quotas(counts, fraction)).items():
+        conjunto = F.when((F.col(label) == c) & (split_key(seed) < cut), "test").otherwise(conjunto)
+    return labelled.withColumn("conjunto", conjunto)

@@ -91,9 +91,16 @@ def amount_by_tier_and_segment(scored: DataFrame) -> DataFrame:
 def top_customers(df: DataFrame, score_col: str, k: int = MODEL.campaign_size) -> DataFrame:
     """The ``k`` rows with the highest score, descending, ties by id ascending with NULL last.
 
-    ``orderBy(...).limit(k)`` plans as a top-k (``TakeOrderedAndProject``): each task keeps its
-    own best ``k`` rows and only those reach the final merge.
+    A score that at least ``k`` rows reach is found first, from a sketch with a guaranteed rank
+    error. Rows below it are left out before the sort, so the task that merges the tasks' best rows
+    gets little more than ``k`` of them, however many tasks there are.
     """
+    accuracy = 10_000
+    scored = df.where(F.col(score_col).isNotNull()).count()
+    if scored > k:
+        share = max(0.0, 1 - k / scored - 2 / accuracy)
+        reached = df.agg(F.percentile_approx(score_col, share, accuracy)).first()[0]
+        df = df.where(F.col(score_col) >= reached)
     return df.orderBy(F.col(score_col).desc_nulls_last(), F.col(ID).asc_nulls_last()).limit(k)
 
 

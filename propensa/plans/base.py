@@ -1,11 +1,14 @@
 """Jobs that build, score and summarize the customer base from the seven raw sources.
 
 Every job takes the Spark session and the folder that holds the sources (one
-``<name>.parquet`` per source) and returns a DataFrame.
+``<name>.parquet`` per source), or a mapping from source names to locations, and returns a
+DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from propensa.config import SCORE
 from propensa.operators import base as base_ops
@@ -18,11 +21,17 @@ from propensa.sources import load_sources, source_locations, source_row_counts,
 from propensa.storage import cut_lineage, output_path, publish, publish_with
 
 
-def open_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Open, check and register the seven sources found under ``source_dir``."""
+def open_sources(spark: SparkSession, source_dir: str | Mapping) -> dict[str, DataFrame]:
+    """Open, check and register the seven sources found under ``source_dir``, or at the location
+    that a mapping gives for each."""
     return load_sources(spark, source_locations(source_dir))
 
 
+def lazy_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer base as a plan, for jobs that read a few of its columns once."""
+    return base_ops.customer_base(open_sources(spark, source_dir))
+
+
 def build_base(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """The customer base, materialized and read back.
 
@@ -30,19 +39,19 @@ def build_base(spark: SparkSession, source_dir: str, published: bool = False) ->
     otherwise it goes to a fresh intermediate table, so jobs running side by side never
     overwrite a table another one is reading.
     """
-    base = base_ops.customer_base(open_sources(spark, source_dir))
+    base = lazy_base(spark, source_dir)
     if published:
         return publish(base, output_path(spark, "base_analitica_cliente", scope=source_dir))
     return cut_lineage(base, "base")
 
 
 def build_scored(spark: SparkSession, source_dir: str, published: bool = False) -> ScoreRun:
-    """Scores the materialized base; the scored base is materialized for the passes after it."""
+    """Scores the materialized base. Unless published, the score stays an expression over the
+    base: a later pass computes the columns it reads, and no second wide table is written."""
     run = score_base(build_base(spark, source_dir, published), SCORE)
-    if published:
-        scored = publish(run.scored, output_path(spark, "base_analitica_scored", scope=source_dir))
-    else:
-        scored = cut_lineage(run.scored, "scored")
+    if not published:
+        return run
+    scored = publish(run.scored, output_path(spark, "base_analitica_scored", scope=source_dir))
     return ScoreRun(scored, run.scale, run.tier_high, run.tier_mid, run.amount_cap)
 
 

@@ -26,10 +26,10 @@ MODEL_NAMES = ("logistic", "random_forest")
 
 
 def labelled_scored(spark: SparkSession, source_dir: str, scored: DataFrame | None = None) -> DataFrame:
-    """The scored base with the proxy label, materialized."""
+    """The scored base with the proxy label, both as expressions over the written base."""
     if scored is None:
         scored = build_scored(spark, source_dir).scored
-    return cut_lineage(with_proxy_label(scored), "labelled")
+    return with_proxy_label(scored)
 
 
 def stand_in_probability() -> F.Column:
@@ -53,14 +53,16 @@ class FinalRun:
 
 
 def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = None) -> FinalRun:
-    """Label, split, fit both models on training rows, pick the best on test rows, score all."""
+    """Label, split, fit both models on training rows, pick the best on test rows, score all.
+
+    Besides the base, the only wide table written is the one with every row's probability.
+    """
     labelled = labelled_scored(spark, source_dir, scored)
-    split = cut_lineage(stratified_split(labelled), "split")
+    split = stratified_split(labelled)
     num_cols, cat_cols = feature_columns(split)
     train = split.where(F.col("conjunto") == "train")
     features = prep.fit_features(train, num_cols, cat_cols)
-    # Vectors carry every scored column, so scoring all rows needs no join back.
-    vectors = cut_lineage(features.transform(split, keep=split.columns), "vectors")
+    vectors = cut_lineage(features.transform(split, keep=(ID, "target_proxy", "conjunto")), "vectors")
     train_vec = vectors.where(F.col("conjunto") == "train")
     test_vec = vectors.where(F.col("conjunto") == "test")
     # The two fits are independent Spark jobs; submitting them together keeps every core busy
@@ -79,7 +81,8 @@ def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = N
     )
     winner = board.first()["modelo"]
     scored_all = cut_lineage(
-        model_ops.score(fitted[winner], vectors, out="prob_ml_adopcion").drop("features", "vec"), "scored_all"
+        model_ops.score(fitted[winner], features.transform(split, keep=split.columns), out="prob_ml_adopcion").drop("features", "vec"),
+        "scored_all",
     )
     high, mid = tier_cuts(scored_all, "prob_ml_adopcion", SCORE)
     adjusted, conservative = ml_amounts(F.col("monto_potencial_12m"), F.col("prob_ml_adopcion"))
@@ -172,7 +175,7 @@ def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def random_forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forest probabilities on the held-out rows."""
     labelled = labelled_scored(spark, source_dir)
-    split = cut_lineage(stratified_split(labelled), "split")
+    split = stratified_split(labelled)
     num, cat = feature_columns(split)
     fm = prep.fit_features(split.where(F.col("conjunto") == "train"), num, cat)
     vectors = cut_lineage(fm.transform(split, keep=(ID, "target_proxy", "conjunto")), "vectors")
@@ -195,7 +198,7 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_pipeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature vectors as the final base builds them: preprocessing fitted on the training side
     of the split only, applied to every customer."""
-    split = cut_lineage(stratified_split(labelled_scored(spark, source_dir)), "split")
+    split = stratified_split(labelled_scored(spark, source_dir))
     num, cat = feature_columns(split)
     fm = prep.fit_features(split.where(F.col("conjunto") == "train"), num, cat)
     return fm.transform(split, keep=(ID, "conjunto")).select(ID, "conjunto", "features")

@@ -10,7 +10,7 @@ from propensa.operators import customers, quality
 from propensa.operators.ledgers import stacked_ledgers
 from propensa.operators.quantiles import quantile_values
 from propensa.plans.base import open_sources
-from propensa.sources import source_locations
+from propensa.sources import open_location, source_locations
 
 BALANCE_PROBS = (0.50, 0.70, 0.80, 0.90, 0.95, 0.99)
 
@@ -34,8 +34,8 @@ def last_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values of every column, as the sources are stored."""
     raw = {}
-    for name, path in source_locations(source_dir, SOURCE_NAMES).items():
-        raw[name] = spark.read.parquet(path)
+    for name, location in source_locations(source_dir, SOURCE_NAMES).items():
+        raw[name] = open_location(spark, location)
     open_sources(spark, source_dir)  # schema checks
     return quality.source_quality_profile(raw)
 

@@ -20,7 +20,7 @@ from propensa.operators import reports
 from propensa.operators.ledgers import stacked_ledgers
 from propensa.plans.base import build_scored, open_sources
 from propensa.plans.modeling import run_final
-from propensa.sources import read_csv, write_csv
+from propensa.sources import open_location, read_csv, source_locations, write_csv
 from propensa.storage import is_complete, output_path
 
 OUTPUTS = (
@@ -40,8 +40,9 @@ def run_label(spark: SparkSession, source_dir: str, frames: dict[str, DataFrame]
     """
     row = stacked_ledgers(frames).agg(F.max(F.substring("fecha", 1, 7)).alias("m")).first()
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    locations = source_locations(source_dir)
     states = [
-        spark.read.parquet(f"{source_dir}/{name}.parquet").select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+        open_location(spark, locations[name]).select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
         for name in sorted(frames)
     ]
     return f"{row['m'] or 'empty'}-{hashlib.md5(repr(states).encode()).hexdigest()[:12]}"

@@ -11,7 +11,7 @@ from propensa.operators import scoring as sc
 from propensa.operators.quantiles import approx_quantiles as approx_q
 from propensa.operators.quantiles import exact_quantiles as exact_q
 from propensa.operators.quantiles import quantile_table
-from propensa.plans.base import build_base, build_scored
+from propensa.plans.base import build_base, build_scored, lazy_base
 
 QUANTILE_COLUMNS = ("ingreso_disponible_mensual", "riqueza_neta", "estimador_ingreso", "inv_last", "inv_hist")
 
@@ -21,12 +21,12 @@ def _totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_usage_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = build_base(spark, source_dir)
+    base = lazy_base(spark, source_dir)
     return base.select(ID, *[c.alias(n) for n, c in sc.usage_flags().items()])
 
 
 def investment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _totals(spark, source_dir).select(ID, "inv_last", "inv_hist", "inv_months")
+    return sc.with_investment_totals(lazy_base(spark, source_dir)).select(ID, "inv_last", "inv_hist", "inv_months")
 
 
 def exact_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def log_p95_scale(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def traction_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _totals(spark, source_dir).select(ID, sc.traction(SCORE).alias("traccion"))
+    return sc.with_investment_totals(lazy_base(spark, source_dir)).select(ID, sc.traction(SCORE).alias("traccion"))
 
 
 def _components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,4 +133,4 @@ def top_customers_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_family_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_family_mix(build_base(spark, source_dir))
+    return reports.product_family_mix(lazy_base(spark, source_dir))

@@ -3,6 +3,7 @@
 from propensa.sources.catalog import (
     SourceError,
     load_sources,
+    open_location,
     source_locations,
     source_row_counts,
 )
@@ -11,6 +12,7 @@ from propensa.sources.text import read_csv, write_csv
 __all__ = [
     "SourceError",
     "load_sources",
+    "open_location",
     "read_csv",
     "source_locations",
     "source_row_counts",

@@ -22,6 +22,15 @@ class SourceError(ValueError):
     """A source is missing or does not have the declared columns and types."""
 
 
+#: A path, or a format and a path.
+Location = str | tuple[str, str]
+
+
+def open_location(spark: SparkSession, location: Location, fmt: str = "parquet") -> DataFrame:
+    fmt, path = (fmt, location) if isinstance(location, str) else location
+    return spark.read.format(fmt).load(path)
+
+
 # Physical types that can hold each declared type without loss.
 _HOLDS = {
     T.LongType: (T.LongType,),
@@ -31,8 +40,12 @@ _HOLDS = {
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
 
-def source_locations(root: str, names: Iterable[str] = SOURCE_NAMES, ext: str = "parquet") -> dict[str, str]:
-    """Default layout: one ``<name>.<ext>`` per source under ``root``."""
+def source_locations(
+    root: str | Mapping[str, Location], names: Iterable[str] = SOURCE_NAMES, ext: str = "parquet"
+) -> dict[str, Location]:
+    """Default layout: one ``<name>.<ext>`` per source under ``root``. A mapping is taken as it is."""
+    if isinstance(root, Mapping):
+        return dict(root)
     root = root.rstrip("/")
     return {name: f"{root}/{name}.{ext}" for name in names}
 
@@ -69,9 +82,9 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
+def read_source(spark: SparkSession, name: str, location: Location, fmt: str = "parquet") -> DataFrame:
     try:
-        df = spark.read.format(fmt).load(location)
+        df = open_location(spark, location, fmt)
     except AnalysisException as exc:
         raise SourceError(f"source {name!r} is missing or unreadable at {location}") from exc
     check_schema(name, df)
@@ -80,7 +93,7 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
 
 def load_sources(
     spark: SparkSession,
-    locations: Mapping[str, str],
+    locations: Mapping[str, Location],
     names: Iterable[str] = SOURCE_NAMES,
     fmt: str = "parquet",
     register: bool = True,

@@ -11,7 +11,7 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +39,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str, scope: str | None = None) -> str:
-    """Stable location of a published output; ``scope`` (e.g. the source folder) keeps the
+def output_path(spark: SparkSession, *parts: str, scope: str | Mapping | None = None) -> str:
+    """Stable location of a published output; ``scope`` (the source folder or locations) keeps the
     outputs of different datasets apart."""
     folder = [shared_dir(spark), APP_FOLDER, "outputs"]
     if scope is not None:
-        folder.append(hashlib.md5(scope.rstrip("/").encode("utf-8")).hexdigest()[:16])
+        folder.append(hashlib.md5(str(scope).rstrip("/").encode("utf-8")).hexdigest()[:16])
     return "/".join([*folder, *parts])
 
 

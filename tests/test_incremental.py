@@ -12,6 +12,7 @@ from propensa.operators.base import customer_base
 from propensa.operators.incremental import BaseStore, features_from_partials, monthly_partials
 from propensa.operators.ledgers import ledger_rollups, stacked_ledgers
 from propensa.plans.base import open_sources
+from propensa.streaming.ledgers import MonthlyTotalsStore
 
 
 def _split(frames, cut):
@@ -35,8 +36,37 @@ def test_upsert_equals_full_build_and_replay_is_noop(spark, odd, scratch_dir):
     store = BaseStore(spark, f"{scratch_dir}/store")
     assert store.create(frames, stacked_ledgers(before))
     batch = stacked_ledgers(after)
-    assert store.merge(frames, batch)
+    assert store.merge(frames, batch, "later")
     version = store.current().number
-    assert not store.merge(frames, batch)
+    assert not store.merge(frames, batch, "later")
     assert store.current().number == version
     oracle.assert_same(oracle.spark_frame(store.base()), oracle.spark_frame(customer_base(frames)), keys=["numero_id"])
+
+
+def test_a_load_sent_again_under_another_name_counts(spark, scratch_dir):
+    store = BaseStore(spark, f"{scratch_dir}/again", with_base=False)
+    row = [("bolsillos", 7, "2024-03-31", None, 5.0)]
+    rows = spark.createDataFrame(row, "ledger string, numero_id long, fecha string, producto string, saldo double")
+    assert store.create(None, rows) and store.merge(None, rows, "re-sent") and not store.merge(None, rows, "re-sent")
+    assert [(r.n_reg, r.saldo_sum) for r in store.features().collect()] == [(2, 10.0)]
+
+
+def test_monthly_totals_wait_for_each_ledger_and_close_open_months(spark, scratch_dir):
+    schema = "ledger string, fecha string, numero_id long, saldo double, cargado_en timestamp"
+    at = lambda month, day: datetime(2024, month, day, tzinfo=timezone.utc)
+    batches = [
+        [("aho_cte", "2024-01-31", 1, 2.0, at(2, 1)), ("aho_cte", "2024-04-30", 1, 3.0, at(5, 1))],
+        # This ledger comes a batch later; its first row landed in time, its second didn't.
+        [("bolsillos", "2024-01-31", 1, 4.0, at(2, 2)), ("bolsillos", "2024-01-31", 2, 8.0, at(6, 1)), ("bolsillos", None, 2, 8.0, at(6, 1))],
+    ]
+    store = MonthlyTotalsStore(spark, f"{scratch_dir}/months")
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, schema)
+        assert store.apply(frame, f"b{i}") and not store.apply(frame, f"b{i}")
+    months = lambda: {tuple(r) for r in store.emitted().collect()}
+    closed = {("aho_cte", "2024-01", 1, 1, 2.0), ("bolsillos", "2024-01", 1, 1, 4.0)}
+    assert months() == closed
+    store.close()
+    store.close()
+    assert months() == closed | {("aho_cte", "2024-04", 1, 1, 3.0)}
+    assert [tuple(r) for r in store.dropped().collect()] == [("bolsillos", 1)]

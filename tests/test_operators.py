@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators import metrics, prep
 from propensa.operators.labels import stratified_split, holdout_quotas
+from propensa.operators.reports import top_customers
 from propensa.operators.quantiles import exact_quantiles, quantile_values, stack_columns
 from propensa.operators.scoring import cap, log_scale, ml_amounts, potential_amount, tier
 from propensa.operators.logistic import fit_logistic
@@ -102,14 +104,28 @@ def test_split_quotas_and_membership(spark):
     assert counts[(0, "train")] == 60 and counts[(1, "train")] == 15
 
 
-def test_split_bucketed_path_matches_direct(spark):
-    """Forcing many buckets must not change which rows are tested."""
-    rows = [(i * 7919 - 5000, 1 if i % 3 == 0 else 0) for i in range(500)]
+def test_split_takes_the_first_of_each_class_in_key_order(spark):
+    rows = [(i * 7919 - 5000, 1 if i % 3 == 0 else 0) for i in range(5000)] + [(None, 1)]
     df = spark.createDataFrame(rows, "numero_id long, target_proxy int")
-    direct = {r["numero_id"]: r["conjunto"] for r in stratified_split(df).collect()}
-    bucketed = {r["numero_id"]: r["conjunto"] for r in stratified_split(df, max_direct=40).collect()}
-    assert direct == bucketed
-    assert sum(v == "test" for v in direct.values()) == math.ceil(0.25 * 500)
+    key = lambda i: hashlib.md5(("42" if i is None else f"42:{i}").encode()).hexdigest()
+    quotas = holdout_quotas({c: sum(r[1] == c for r in rows) for c in (0, 1)}, 0.25)
+    wanted = {i for c in (0, 1) for i in sorted((i for i, own in rows if own == c), key=key)[: quotas[c]]}
+    found = stratified_split(df).collect()
+    assert {r.numero_id for r in found if r.conjunto == "test"} == wanted and len(found) == len(rows)
+    assert len(wanted) == math.ceil(0.25 * len(rows))
+
+
+def test_split_of_a_single_row_and_of_none(spark):
+    df = spark.createDataFrame([(5, 1)], "numero_id long, target_proxy int")
+    assert [r.conjunto for r in stratified_split(df).collect()] == ["test"]
+    assert stratified_split(df.limit(0)).collect() == []
+
+
+def test_top_customers_with_ties_and_missing_values(spark):
+    rows = [(i, float(i // 2)) for i in range(100)] + [(None, 49.0), (200, None)]
+    df = spark.createDataFrame(rows, "numero_id long, score double").repartition(7)
+    assert [r.numero_id for r in top_customers(df, "score", 4).collect()] == [98, 99, None, 96]
+    assert len(top_customers(df, "score", 500).collect()) == 102
 
 
 def test_largest_remainder():

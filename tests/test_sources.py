@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from propensa.config import SOURCE_NAMES
+from propensa.plans.base import income_estimate
 from propensa.sources import SourceError, load_sources, read_csv, source_locations, write_csv
 
 
@@ -27,6 +28,12 @@ def test_missing_source_is_named(spark, sf0001, scratch_dir):
         load_sources(spark, locations)
 
 
+def test_jobs_take_a_location_and_format_per_source(spark, sf0001, scratch_dir):
+    spark.createDataFrame([(1, 2.0), (1, 3.0)], "numero_id long, estimador_ingreso double").write.orc(f"{scratch_dir}/estimates")
+    locations = source_locations(sf0001) | {"estimador_ing": ("orc", f"{scratch_dir}/estimates")}
+    assert [tuple(r) for r in income_estimate(spark, locations).collect()] == [(1, 3.0)]
+
+
 def test_wrong_type_is_named(spark, sf0001, scratch_dir):
     path = os.path.join(scratch_dir, "estimador_ing.parquet")
     spark.createDataFrame([("1", 2.0)], "numero_id string, estimador_ingreso double").write.parquet(path)
