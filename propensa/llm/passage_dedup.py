@@ -1,9 +1,9 @@
 """Removal of passages that repeat across documents, by content-defined chunking.
 
 A gear hash over the last sixteen bytes decides at which blanks a text is cut, so the same passage
-is cut at the same places wherever it stands, and text inserted before it shifts nothing. Chunks are
-compared by digest. One occurrence of each stays; runs of repeated chunks that are long enough for a
-passage are removed from all other places.
+is cut at the same places wherever it stands, and text inserted before it shifts nothing. Single
+chunks are a few words long and recur by chance, so what is compared, by digest, are windows of
+neighbouring chunks as long as a passage. One occurrence of each window stays; all others are removed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from propensa.llm.jaccard_join import BASE, BYTES, HELD, SPACE, mix, powers
 
 #: A text is cut at one blank in so many.
 BLANKS = 5
-#: Characters of repeated chunks in a row that make a passage. Its first and last chunk may be cut differently.
+#: Characters in a row, in whole chunks, that make a passage. Its first and last chunk may be cut differently.
 PASSAGE = 120
 
 #: Bytes that the hash looks back.
@@ -29,8 +29,12 @@ GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, dtype=np.uint16)
 KINDS = {"digests": np.uint64, "rows": np.int64, "starts": np.int64, "lengths": np.int32}
 
 
-def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all chunks: the text's number, start and length in characters, and digest."""
+def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all windows: the text's number, start and length in characters, and digest.
+
+    From each chunk one window runs on, and one runs back, until it is as long as a passage. So the
+    windows within a run of chunks of that length cover all of it, its first and last chunk too.
+    """
     parts = [text.encode() for text in texts]
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(p) for p in parts], np.int64)
@@ -50,10 +54,18 @@ def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     starts = np.concatenate([[0], ends[:-1]])
     owner = np.searchsorted(text_ends, starts, "right")
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    begins, stops, chunks = characters[starts], characters[ends], np.arange(len(starts))
+    on = np.searchsorted(stops, begins + PASSAGE)
+    back = np.searchsorted(begins, stops - PASSAGE, "right") - 1
+    first, last = np.concatenate([chunks, back]), np.concatenate([on, chunks])
+    inside = (first >= 0) & (last < len(chunks))
+    first, last = first[inside], last[inside]
+    inside = owner[first] == owner[last]
+    first, last = np.divmod(np.unique(first[inside] * len(chunks) + last[inside]), len(chunks))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers(BASE, len(data)))])
-    digests = mix((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts])
-    begin = characters[text_ends - sizes][owner]
-    return owner, characters[starts] - begin, characters[ends] - characters[starts], digests
+    digests = mix((sums[ends[last]] - sums[starts[first]]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts[first]])
+    owner = owner[first]
+    return owner, begins[first] - characters[text_ends - sizes][owner], stops[last] - begins[first], digests
 
 
 def firsts(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -84,7 +96,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             return scatter(bucket, {**dict(zip(KINDS, columns)), "first": first})
 
         for batch in slices(batches):
-            owner, starts, lengths, digests = chunks(batch["text"].to_pylist())
+            owner, starts, lengths, digests = windows(batch["text"].to_pylist())
             held.append((digests, batch["row"].to_numpy()[owner], starts, lengths.astype(np.int32)))
             if sum(len(h[0]) for h in held) > HELD:
                 yield passed()
@@ -105,11 +117,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         rows, starts, lengths = gather(table, rows=np.int64, starts=np.int64, lengths=np.int32)
         order = np.lexsort((starts, rows))
         rows, starts, ends = rows[order], starts[order], (starts + lengths)[order]
-        new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1])])) if len(rows) else np.zeros(0, int)
-        rows, starts, ends = rows[new], starts[new], ends[np.append(new[1:], len(ends)) - 1] if len(new) else ends
-        long = ends - starts >= PASSAGE
+        # Windows overlap and one can end after the next one, so a stretch ends with the furthest so far in its row.
+        row = np.cumsum(np.diff(rows, prepend=rows[:1]) != 0) << 32
+        ends = np.maximum.accumulate(row + ends) - row
+        new = np.diff(row, prepend=-1) != 0
+        new[1:] |= starts[1:] > ends[:-1]
+        rows, starts, ends = rows[new], starts[new], ends[np.append(new[1:], True)[: len(ends)]]
         found: dict[int, list[dict]] = {}
-        for row, start, end in zip(rows[long].tolist(), starts[long].tolist(), ends[long].tolist()):
+        for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist()):
             kept = found.setdefault(row, [{"start": 0, "length": None}])
             kept[-1]["length"] = start - kept[-1]["start"]
             kept.append({"start": end, "length": None})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -140,6 +141,18 @@ def test_repeated_passages_go_and_all_else_stays(docs, rows, nothing):
     assert passage_dedup.without_repeated_passages(nothing).count() == 0
 
 
+def test_short_chunks_that_recur_by_chance_are_no_passage(spark):
+    draw = random.Random(3)
+    words = ["everywhere", "sometimes", "afterwards", "nevertheless", "underneath", "altogether", "meanwhile", "throughout"]
+    texts = [" ".join(draw.choices(words, k=300)) for _ in range(100)]
+    passage = " ".join(draw.choices(words, k=60))
+    texts += [" ".join([*draw.choices(words, k=50), passage, *draw.choices(words, k=50)]) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {row.doc_id: row.text for row in passage_dedup.without_repeated_passages(docs).collect()}
+    assert all(kept[i] == texts[i] for i in range(100))
+    assert sum(passage[60:-60] in text for text in kept.values()) == 1
+
+
 def test_private_data_base_and_added_spans(spark, nothing):
     # Invented contact data and a made-up secret.
     text = 'Mail a.b@mail.example.com or +1 (212) 555-0188, host 10.0.0.255 not 10.0.0.256, card 4539 1488 0343 6467. token = "0a1b2c3d4e5f60718293" and again 0a1b2c3d4e5f60718293'
