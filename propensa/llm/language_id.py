@@ -23,7 +23,7 @@ from propensa.llm.batches import only, slices
 SAMPLE_CHARS, SAMPLE_DOCS = 60_000, 200
 #: Text is parsed in stretches of so many letters.
 STRETCH = 256
-#: Distinct letters that are told apart.
+#: So many of the most frequent letters have a column in the automata's tables; all others are looked up by search.
 ALPHABET = 62
 UNKNOWN = "und"
 
@@ -41,13 +41,41 @@ def letter_table() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-def automaton(sample: np.ndarray, width: int) -> np.ndarray:
-    """Transitions of the sample's suffix automaton as one array, indexed by state offset + letter.
+class Automaton:
+    """Transitions of a sample's suffix automaton.
 
-    An entry is the next state's offset. Where a phrase can't go on, the entry leads on from the
-    start with that letter and is negative (bitwise not), which marks the end of a phrase. Letter 0
-    fills up short stretches and changes nothing; letter 1 is in no sample.
+    Those of letters below `width` are one array, indexed by state offset + letter; the few of other
+    letters are sorted by state offset and letter. An entry is the next state's offset. Where a
+    phrase can't go on, the entry leads on from the start with that letter and is negative (bitwise
+    not), which marks the end of a phrase. Letter 0 fills up short stretches and changes nothing;
+    letter 1 is in no sample.
     """
+
+    def __init__(self, sample: np.ndarray, width: int):
+        steps = suffix_steps(sample)
+        state = np.repeat(np.arange(len(steps)) * width, [len(s) for s in steps])
+        letter = np.array([c for s in steps for c in s], np.int64)
+        following = np.array([t for s in steps for t in s.values()], np.int32) * np.int32(width)
+        self.start = np.zeros(max(width, int(letter.max(initial=0)) + 1), np.int32)
+        self.start[letter[state == 0]] = following[state == 0]
+        common = letter < width
+        self.table = np.tile(~self.start[:width], len(steps))
+        self.table[state[common] + letter[common]] = following[common]
+        self.table[::width] = np.arange(len(steps)) * width
+        keys = state[~common] << 32 | letter[~common]
+        order = np.argsort(keys)
+        self.keys, self.following = np.append(keys[order], -1), np.append(following[~common][order], np.int32(0))
+
+    def search(self, state: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The entries of letters from `width` on."""
+        keys = state.astype(np.int64) << 32 | letter
+        at = np.searchsorted(self.keys[:-1], keys)
+        start = np.where(letter < len(self.start), self.start[np.minimum(letter, len(self.start) - 1)], 0)
+        return np.where(self.keys[at] == keys, self.following[at], ~start)
+
+
+def suffix_steps(sample: np.ndarray) -> list[dict[int, int]]:
+    """For each state of the sample's suffix automaton, the next state by letter."""
     steps, link, length, last = [{}], [-1], [0], 0
     for c in sample.tolist():
         new = len(steps)
@@ -72,14 +100,7 @@ def automaton(sample: np.ndarray, width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    start = np.zeros(width, np.int32)
-    for c, state in steps[0].items():
-        start[c] = state * width
-    table = np.tile(~start, (len(steps), 1))
-    state = np.repeat(np.arange(len(steps)), [len(s) for s in steps])
-    table[state, [c for s in steps for c in s]] = np.array([t for s in steps for t in s.values()], np.int32) * width
-    table[:, 0] = np.arange(len(steps)) * width
-    return table.ravel()
+    return steps
 
 
 class CrossParser:
@@ -91,28 +112,33 @@ class CrossParser:
         common = Counter()
         for codes in coded:
             common.update(dict(zip(*(x.tolist() for x in np.unique(codes, return_counts=True)))))
-        self.codes = np.ones(0x110000, np.uint8)
-        for i, (letter, _) in enumerate(common.most_common(ALPHABET), 2):
+        self.codes = np.ones(0x110000, np.int32)
+        for i, (letter, _) in enumerate(common.most_common(), 2):
             self.codes[letter] = i
-        self.tables = [automaton(self.codes[codes], ALPHABET + 2) for codes in coded]
+        self.automata = [Automaton(self.codes[codes], ALPHABET + 2) for codes in coded]
 
     def rates(self, texts: list[str]) -> np.ndarray:
         """Phrases per letter, one row per text and one column per language; NaN without letters."""
         coded = [self.codes[letters(text)] for text in texts]
         sizes = np.array([len(c) for c in coded])
         stretches = -(-sizes // STRETCH)
-        grid = np.zeros((stretches.sum(), STRETCH), np.uint8)
+        grid = np.zeros((stretches.sum(), STRETCH), np.int32)
         rows = np.cumsum(stretches) - stretches
         for row, codes in zip(rows, coded):
             grid.ravel()[row * STRETCH : row * STRETCH + len(codes)] = codes
         owner = np.repeat(np.arange(len(texts)), stretches)
         grid = np.ascontiguousarray(grid.T)
-        found = np.full((len(texts), len(self.tables)), np.nan)
+        others = [np.flatnonzero(column >= ALPHABET + 2) for column in grid]
+        searched = [column[other] for column, other in zip(grid, others)]
+        grid = np.where(grid < ALPHABET + 2, grid, 0).astype(np.uint8)
+        found = np.full((len(texts), len(self.automata)), np.nan)
         some = sizes > 0
-        for k, table in enumerate(self.tables):
+        for k, automaton in enumerate(self.automata):
             state, phrases = np.zeros(grid.shape[1], np.int32), np.zeros(grid.shape[1], np.int32)
-            for column in grid:
-                state = table[state + column]
+            for column, other, letter in zip(grid, others, searched):
+                before, state = state, automaton.table[state + column]
+                if len(other):
+                    state[other] = automaton.search(before[other], letter)
                 phrases -= state >> 31
                 np.maximum(state, ~state, out=state)
             found[some, k] = (np.bincount(owner, phrases, len(texts))[some] + 1) / sizes[some]

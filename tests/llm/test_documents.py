@@ -77,8 +77,25 @@ def test_languages_of_held_out_documents(spark, sf001, docs, nothing):
     assert {row.lang_pred for row in language_id.identify(docs, ()).collect()} == {"und"}
 
 
-def test_phrases_are_the_greedy_ones():
+def test_languages_of_many_scripts():
+    # Invented languages: words of random letters, in scripts of few and of thousands of letters.
+    scripts = {"la": (0x61, 26), "el": (0x3B1, 17), "ru": (0x430, 32), "hy": (0x561, 38), "ka": (0x10D0, 33), "ja": (0x4E00, 3000), "zh": (0x4E00, 3000), "ko": (0xAC00, 2000)}
+    draw, texts = random.Random(8), {}
+    for language, (first, letters) in scripts.items():
+        words = ["".join(chr(first + draw.randrange(letters)) for _ in range(draw.randint(1, 5))) for _ in range(800)]
+        texts[language] = [" ".join(draw.choices(words, k=n)) for n in (4000, 60, 60, 60)]
+    parser = language_id.CrossParser(tuple((language, own[0]) for language, own in texts.items()))
+    for language, own in texts.items():
+        assert [found for found, _ in parser.predict(own[1:])] == [language] * 3
+
+
+@pytest.mark.parametrize("first", ["a", "\u4e00"])
+def test_phrases_are_the_greedy_ones(first):
     sample, text = "the cat sat on the mat and the hat", "the hat sat on a cat"
+    if first != "a":
+        draw = random.Random(4)
+        sample, text = ("".join(chr(ord(first) + draw.randrange(150)) for _ in range(n)) for n in (3000, 200))
+        text += sample[500:540] + sample[70:90]
     parser = language_id.CrossParser((("xx", sample),))
     phrases, phrase = 0, ""
     for letter in text:
