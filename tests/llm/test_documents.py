@@ -204,6 +204,18 @@ def test_quality_counts_equal_brute_force(docs, rows, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_rare_languages_are_judged(spark):
+    # Invented words; junk is a list of words that occur once, or of numbers and symbols.
+    draw = random.Random(6)
+    usual = lambda kind: " ".join(draw.choices([f"{kind}{chr(97 + i)}" for i in range(24)], k=500))
+    texts = [("aa", usual("mo")) for _ in range(25)] + [("bb", usual("ti"))]
+    junk = [("aa", " ".join("".join(draw.choices("bcdfg", k=9)) for _ in range(300))), ("bb", " ".join(f"{draw.randrange(10**6)}#%" for _ in range(300)))]
+    small = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate(texts + junk)], "doc_id long, lang string, text string")
+    many = spark.range(100, 30_100).selectExpr("id as doc_id", "'xx' as lang", "'many short texts' as text")
+    kept = {row.doc_id: row.kept for row in quality_rules.judge(small.union(many)).where("doc_id < 100").collect()}
+    assert kept == {i: i < len(texts) for i in range(len(texts + junk))}
+
+
 def test_good_documents_are_kept(spark, sf001):
     judged = quality_rules.document_quality(spark, sf001).where("not base_failed").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     share = {row.quality: row.share for row in judged.groupBy("quality").agg({"kept": "count"}).withColumnRenamed("count(kept)", "share").collect()}
