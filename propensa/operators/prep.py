@@ -1,9 +1,8 @@
 """Model preparation: feature screening, imputation, scaling, one-hot encoding, class weights.
 
-Every statistic is learned from training rows only with distributed aggregates (exact median,
-population standard deviation, most frequent value, category lists), and comes back as a few
-numbers or short lists. Applying them is a single projection that builds the feature vector
-with built-in functions, so transformation stays inside generated code.
+Every statistic is learned from training rows only with distributed aggregates. Medians, deviations
+and most frequent values come back as a few numbers and words; the categories stay a table, however
+many there are. Applying them is a projection and a join with that table, in built-in functions.
 """
 
 from __future__ import annotations
@@ -12,13 +11,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensa.config import DENYLIST, ID
 from propensa.operators.quantiles import exact_quantiles
+from propensa.storage import cut_lineage
 
 
 def feature_selection(schema: T.StructType, denylist: Sequence[str] = DENYLIST) -> tuple[list[str], list[str]]:
@@ -37,45 +37,55 @@ def feature_selection(schema: T.StructType, denylist: Sequence[str] = DENYLIST)
 
 @dataclass(frozen=True)
 class FeatureModel:
-    """Fitted preprocessing: medians and scales of numerics, modes and categories of text."""
+    """Fitted preprocessing: medians and scales of numerics, modes and categories of text.
+
+    ``categories`` is a table (``feature``, ``categoria``, ``posicion``) that is joined to the rows;
+    only the number of each feature's categories (``sizes``) is known outside it.
+    """
 
     num_cols: tuple[str, ...]
     cat_cols: tuple[str, ...]
     medians: dict[str, float | None]
     scales: dict[str, float]
     modes: dict[str, str | None]
-    categories: dict[str, tuple[str, ...]]
+    categories: DataFrame
+    sizes: dict[str, int]
 
     def imputed_numeric(self, c: str) -> Column:
-        med = self.medians.get(c)
-        x = F.col(c).cast("double")
-        return x if med is None else F.coalesce(x, F.lit(med))
-
-    def imputed_category(self, c: str) -> Column:
-        mode = self.modes.get(c)
-        return F.col(c) if mode is None else F.coalesce(F.col(c), F.lit(mode))
-
-    def terms(self) -> list[str]:
-        """Names of the vector's slots: numerics, then ``feature=category`` indicators."""
-        return list(self.num_cols) + [f"{c}={v}" for c in self.cat_cols for v in self.categories[c]]
-
-    def vector_array(self) -> Column:
-        numbers = F.array(*[self.imputed_numeric(c) / F.lit(self.scales[c]) for c in self.num_cols]).cast("array<double>")
-        return F.concat(numbers, *[self.indicators(c) for c in self.cat_cols if self.categories[c]])
-
-    def indicators(self, c: str) -> Column:
-        """1 at the place of the row's category and 0 elsewhere; one expression however many categories there are."""
-        known = F.split(F.lit("\x1f".join(self.categories[c])), "\x1f")
-        place = F.coalesce(F.array_position(known, self.imputed_category(c)), F.lit(0)) - 1
-        before = F.when(place >= 0, place).otherwise(len(self.categories[c])).cast("int")
-        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
-        hit = F.when(place >= 0, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>"))
-        return F.concat(zeros(before), hit, zeros(F.lit(len(self.categories[c]) - 1) - before))
+        """A column without any training value is 0 throughout."""
+        return F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c) or 0.0))
 
     def transform(self, df: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
-        """Adds ``features`` (array<double>) and ``vec`` (ML vector) next to ``keep``."""
-        arr = self.vector_array().alias("features")
-        return df.select(*keep, arr).withColumn("vec", array_to_vector("features"))
+        """Adds ``numbers``, the imputed and scaled numerics, and ``places``, the position of each text
+        feature's category, next to ``keep``. A category unknown in training has the feature's size as its place."""
+        numbers = F.array(*[self.imputed_numeric(c) / F.lit(self.scales[c]) for c in self.num_cols]).cast("array<double>")
+        rows = df.select(*keep, numbers.alias("numbers"), *[imputed_category(c, self.modes).alias(f"_value_{c}") for c in self.cat_cols])
+        for c in self.cat_cols:
+            own = self.categories.where(F.col("feature") == c).select(F.col("categoria").alias(f"_value_{c}"), F.col("posicion").alias(f"_place_{c}"))
+            rows = rows.join(own, f"_value_{c}", "left")
+        places = F.array(*[F.coalesce(F.col(f"_place_{c}"), F.lit(self.sizes[c])).cast("int") for c in self.cat_cols]).cast("array<int>")
+        return rows.select(*keep, "numbers", places.alias("places"))
+
+    def features(self) -> Column:
+        """The whole vector of a transformed row: its numbers, then one 0/1 indicator per category."""
+        indicator = lambda place: lambda i: (i == place).cast("double")
+        blocks = [F.transform(F.sequence(F.lit(0), F.lit(self.sizes[c] - 1)), indicator(F.get("places", i))) for i, c in enumerate(self.cat_cols) if self.sizes[c]]
+        return F.concat("numbers", *blocks).alias("features")
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Transformed rows with the same vector as a sparse ML vector ``vec``."""
+        known = [(i, c) for i, c in enumerate(self.cat_cols) if self.sizes[c]]
+        scalars = {f"_number_{i}": F.get("numbers", F.lit(i)) for i in range(len(self.num_cols))}
+        places, blocks = [f"_place_{c}" for _, c in known], [f"_block_{c}" for _, c in known]
+        staged = rows.withColumns(scalars | {f"_place_{c}": F.get("places", F.lit(i)).cast("double") for i, c in known})
+        if known:
+            greatest = rows.sparkSession.range(1).select(*[F.lit(self.sizes[c] - 1.0).alias(f"_place_{c}") for _, c in known])
+            staged = OneHotEncoder(inputCols=places, outputCols=blocks, handleInvalid="keep").fit(greatest).transform(staged)
+        return VectorAssembler(inputCols=[*scalars, *blocks], outputCol="vec").transform(staged).drop(*scalars, *places, *blocks)
+
+
+def imputed_category(c: str, modes: dict[str, str | None]) -> Column:
+    return F.coalesce(F.col(c), F.lit(modes.get(c)).cast("string"))
 
 
 def fit_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
@@ -110,34 +120,33 @@ def fit_modes(train: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
     return {c: found.get(c) for c in cols}
 
 
-def fit_categories(train: DataFrame, cols: Sequence[str], modes: dict[str, str | None]) -> dict[str, tuple[str, ...]]:
-    """Distinct training values of each column after mode imputation, in binary order."""
-    stacked = train.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("feature"),
-                        (F.coalesce(F.col(c), F.lit(modes[c])) if modes.get(c) is not None else F.col(c)).alias("value"),
-                    )
-                    for c in cols
-                ]
-            )
-        )
-    ).where(F.col("value").isNotNull())
-    rows = stacked.distinct().collect()
-    cats: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        cats[r["feature"]].append(r["value"])
-    return {c: tuple(sorted(v, key=lambda s: s.encode("utf-8"))) for c, v in cats.items()}
+def fit_categories(train: DataFrame, cols: Sequence[str], modes: dict[str, str | None]) -> DataFrame:
+    """Distinct training values of each column after mode imputation, with their rank in binary order.
+
+    A distributed sort gives every task an unbroken stretch of the values, so a value's rank is its
+    place in the stretch plus the lengths of the stretches before.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), imputed_category(c, modes).alias("categoria")) for c in cols])
+    found = train.select(F.inline(values)).where(F.col("categoria").isNotNull()).distinct()
+    ordered = cut_lineage(found.orderBy("feature", "categoria").withColumn("_at", F.monotonically_increasing_id()), "categories")
+    stretch = F.shiftright("_at", 33).alias("_stretch")
+    before = Window.partitionBy("feature").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = ordered.groupBy("feature", stretch).agg(F.min("_at").alias("_first"), F.count("_at").alias("_rows"))
+    offsets = stretches.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    ranked = ordered.withColumn("_stretch", stretch).join(offsets, ["feature", "_stretch"])
+    return ranked.select("feature", "categoria", (F.col("_at") - F.col("_first") + F.col("_before")).alias("posicion"))
+
+
+def category_counts(categories: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    return dict.fromkeys(cols, 0) | {r["feature"]: r["count"] for r in categories.groupBy("feature").count().collect()}
 
 
 def fit_features(train: DataFrame, num_cols: Sequence[str], cat_cols: Sequence[str]) -> FeatureModel:
-    medians = fit_medians(train, num_cols)
-    scales = fit_scales(train, num_cols, medians)
+    medians = fit_medians(train, num_cols) if num_cols else {}
+    scales = fit_scales(train, num_cols, medians) if num_cols else {}
     modes = fit_modes(train, cat_cols)
-    categories = fit_categories(train, cat_cols, modes)
-    return FeatureModel(tuple(num_cols), tuple(cat_cols), medians, scales, modes, categories)
+    categories = cut_lineage(fit_categories(train, cat_cols, modes), "category_ranks")
+    return FeatureModel(tuple(num_cols), tuple(cat_cols), medians, scales, modes, categories, category_counts(categories, cat_cols))
 
 
 def class_weights(train: DataFrame, label: str = "target_proxy") -> dict[int, tuple[int, float]]:
@@ -164,8 +173,5 @@ def statistics_tables(spark: SparkSession, model: FeatureModel) -> dict[str, Dat
             [(c, model.scales[c]) for c in model.num_cols], "feature string, escala double"
         ),
         "mode_impute": spark.createDataFrame([(c, model.modes[c]) for c in model.cat_cols], "feature string, moda string"),
-        "one_hot_encode": spark.createDataFrame(
-            [(c, v, i) for c in model.cat_cols for i, v in enumerate(model.categories[c])],
-            "feature string, categoria string, posicion long",
-        ),
+        "one_hot_encode": model.categories,
     }

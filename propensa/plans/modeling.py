@@ -68,20 +68,20 @@ def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = N
     # The two fits are independent Spark jobs; submitting them together keeps every core busy
     # while the logistic passes (small, short jobs) run beside the forest's.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        logistic = pool.submit(model_ops.fit_logistic, train_vec)
-        forest = pool.submit(model_ops.fit_forest, train_vec)
+        logistic = pool.submit(model_ops.fit_logistic, train_vec, features)
+        forest = pool.submit(model_ops.fit_forest, train_vec, features)
         fitted = {"logistic": logistic.result(), "random_forest": forest.result()}
-    test_scores = test_vec.select(ID, "target_proxy", "features", "vec")
+    test_scores = test_vec
     for name, model in fitted.items():
-        test_scores = model_ops.score(model, test_scores, out=f"p_{name}")
-    test_scores = cut_lineage(test_scores.drop("features", "vec"), "test_scores")
+        test_scores = model_ops.score(model, features, test_scores, out=f"p_{name}")
+    test_scores = cut_lineage(test_scores.drop("numbers", "places"), "test_scores")
     long_df = metric_ops.long_scores(test_scores, "target_proxy", {n: f"p_{n}" for n in MODEL_NAMES})
     board = cut_lineage(metric_ops.leaderboard(long_df, MODEL_NAMES), "leaderboard").orderBy(
         F.col("auc_roc").desc_nulls_last(), "modelo"
     )
     winner = board.first()["modelo"]
     scored_all = cut_lineage(
-        model_ops.score(fitted[winner], features.transform(split, keep=split.columns), out="prob_ml_adopcion").drop("features", "vec"),
+        model_ops.score(fitted[winner], features, features.transform(split, keep=split.columns), out="prob_ml_adopcion").drop("numbers", "places"),
         "scored_all",
     )
     high, mid = tier_cuts(scored_all, "prob_ml_adopcion", SCORE)
@@ -155,7 +155,7 @@ def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     labelled, fm = _fitted_on_all(spark, source_dir)
-    return fm.transform(labelled).select(ID, "features")
+    return fm.transform(labelled).select(ID, fm.features())
 
 
 def balanced_class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,8 +168,7 @@ def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficients of the logistic model fitted on every labelled row."""
     labelled, fm = _fitted_on_all(spark, source_dir)
     vectors = cut_lineage(fm.transform(labelled, keep=(ID, "target_proxy")), "vectors_all")
-    model = model_ops.fit_logistic(vectors)
-    return spark.createDataFrame(model_ops.logistic_terms(model, fm), "term string, coef double")
+    return model_ops.logistic_terms(model_ops.fit_logistic(vectors, fm), fm)
 
 
 def random_forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,10 +178,10 @@ def random_forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     num, cat = feature_columns(split)
     fm = prep.fit_features(split.where(F.col("conjunto") == "train"), num, cat)
     vectors = cut_lineage(fm.transform(split, keep=(ID, "target_proxy", "conjunto")), "vectors")
-    model = model_ops.fit_forest(vectors.where(F.col("conjunto") == "train"))
+    model = model_ops.fit_forest(vectors.where(F.col("conjunto") == "train"), fm)
 
     test = vectors.where(F.col("conjunto") == "test")
-    return model_ops.score(model, test).select(ID, "target_proxy", "prob")
+    return model_ops.score(model, fm, test).select(ID, "target_proxy", "prob")
 
 
 def final_base(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,7 +200,7 @@ def feature_pipeline(spark: SparkSession, source_dir: str) -> DataFrame:
     split = stratified_split(labelled_scored(spark, source_dir))
     num, cat = feature_columns(split)
     fm = prep.fit_features(split.where(F.col("conjunto") == "train"), num, cat)
-    return fm.transform(split, keep=(ID, "conjunto")).select(ID, "conjunto", "features")
+    return fm.transform(split, keep=(ID, "conjunto")).select(ID, "conjunto", fm.features())
 
 
 def batch_scoring(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propensa.config import LOADED_AT, SOURCE_NAMES, SOURCE_SCHEMAS
+from propensa.config import LEDGER_NAMES, LOADED_AT, SOURCE_NAMES, SOURCE_SCHEMAS
 from propensa.functions import nan_to_null
+from propensa.sources.text import open_text
 
 
 class SourceError(ValueError):
@@ -26,8 +27,11 @@ class SourceError(ValueError):
 Location = str | tuple[str, str]
 
 
-def open_location(spark: SparkSession, location: Location, fmt: str = "parquet") -> DataFrame:
+def open_location(spark: SparkSession, location: Location, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """The table at a location. ``schema`` gives the types of formats that don't keep them (CSV, JSON)."""
     fmt, path = (fmt, location) if isinstance(location, str) else location
+    if schema is not None and fmt in ("csv", "json"):
+        return open_text(spark, path, fmt, schema)
     return spark.read.format(fmt).load(path)
 
 
@@ -84,7 +88,10 @@ def conform(name: str, df: DataFrame) -> DataFrame:
 
 def read_source(spark: SparkSession, name: str, location: Location, fmt: str = "parquet") -> DataFrame:
     try:
-        df = open_location(spark, location, fmt)
+        schema = SOURCE_SCHEMAS[name]
+        if name in LEDGER_NAMES:
+            schema = T.StructType([*schema.fields, T.StructField(LOADED_AT, T.TimestampType())])
+        df = open_location(spark, location, fmt, schema)
     except AnalysisException as exc:
         raise SourceError(f"source {name!r} is missing or unreadable at {location}") from exc
     check_schema(name, df)

@@ -1,4 +1,4 @@
-"""Headed comma-separated text in and out, for dashboards and hand-offs.
+"""Headed comma-separated text in and out, for dashboards and hand-offs, and JSON lines in.
 
 Files are RFC 4180 style: double quotes around fields that need them and doubled quotes inside,
 so text with commas, quotes or line breaks survives a round trip.
@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows per exported file. Fields may hold line breaks, so a file can't be split among readers.
+ROWS_PER_FILE = 1_000_000
+#: Stands for an empty field while reading. It is no character, so no text holds it.
+NO_VALUE = "\uffff"
+#: Keeps microseconds, which the default would cut.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 DEFAULT_NULL_TOKENS = ("None", "NA", "N/A", "")
 
 # Text is kept exactly as stored: Spark's writer would otherwise trim surrounding white space.
@@ -30,7 +37,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headed CSV at ``path``, replacing what was there.
 
     ``single_file`` gathers the rows into one file; use it only for small, bounded tables such
-    as reports and top-k lists. NULL is written as an empty field.
+    as reports and top-k lists. NULL is written as an empty field, empty text as two quotes.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -38,6 +45,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .options(**_CSV_OPTIONS)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("timestampFormat", TIMESTAMPS)
+        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
         .csv(path)
     )
 
@@ -71,3 +80,23 @@ def read_csv(
             c = F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
         cols.append(c.alias(fld.name))
     return raw.select(*cols)
+
+
+def typed_by_name(names: Sequence[str], schema: T.StructType) -> T.StructType:
+    """The given columns in their order, with the types that ``schema`` declares for them; others are text."""
+    types = {fld.name: fld.dataType for fld in schema.fields}
+    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
+
+
+def open_text(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV (``csv``) or JSON lines (``json``) with the declared types, every value as it was written.
+
+    CSV columns are found by their names in the header. An empty field is NULL and a quoted empty one
+    is empty text. JSON has no header, so a field that no line has is a column of NULLs. A value that
+    its type can't hold fails the read.
+    """
+    reader = spark.read.option("mode", "FAILFAST")
+    if fmt == "json":
+        return reader.schema(schema).json(path)
+    reader = reader.options(**_CSV_OPTIONS).option("nullValue", NO_VALUE).option("emptyValue", "")
+    return reader.schema(typed_by_name(reader.csv(path).columns, schema)).csv(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,11 +146,13 @@ def test_median_scale_mode_and_one_hot(spark):
     assert scales == {"s1": 1.0, "s2": 1.0}
     modes = prep.fit_modes(spark.createDataFrame([("b",), ("a",), ("c",), (None,)], "c string"), ["c"])
     assert modes["c"] == "a"
-    train = spark.createDataFrame([("a",), ("b",)], "c string")
-    fm = prep.FeatureModel((), ("c",), {}, {}, {"c": "a"}, prep.fit_categories(train, ["c"], {"c": "a"}))
-    applied = spark.createDataFrame([(1, "a"), (2, "b"), (3, "zz")], "numero_id long, c string")
-    got = {r["numero_id"]: r["features"] for r in fm.transform(applied).collect()}
-    assert got == {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, 0.0]}
+    train = spark.createDataFrame([("a",), ("b\x1fc",), ("d",), (None,)], "c string")
+    fm = prep.fit_features(train, [], ["c"])
+    assert sorted(map(tuple, fm.categories.collect())) == [("c", "a", 0), ("c", "b\x1fc", 1), ("c", "d", 2)]
+    applied = fm.transform(spark.createDataFrame([(1, "a"), (2, "b\x1fc"), (3, "zz"), (4, None)], "numero_id long, c string"))
+    got = {r["numero_id"]: r["features"] for r in applied.select("numero_id", fm.features()).collect()}
+    assert got == {1: [1.0, 0.0, 0.0], 2: [0.0, 1.0, 0.0], 3: [0.0, 0.0, 0.0], 4: [1.0, 0.0, 0.0]}
+    assert {r["numero_id"]: r["vec"].toArray().tolist() for r in fm.with_vector(applied).collect()} == got
 
 
 def test_class_weights(spark):
@@ -216,25 +220,29 @@ def test_quantile_refinement_matches_direct(spark):
         assert refined[(0, p)] == direct[(0, p)]
 
 
-def test_logistic_optimum_has_zero_gradient(spark):
-    import random
-
-    import numpy as np
-
-    rnd = random.Random(3)
-    rows = []
-    for _ in range(400):
-        a, b = rnd.gauss(0, 1), rnd.gauss(0, 1)
-        y = int(rnd.random() < 1 / (1 + math.exp(-(1.5 * a - b + 0.3))))
-        # one-hot pair plus intercept is collinear: only the penalty fixes that direction
-        hot = rnd.random() < 0.4
-        rows.append(([a, b, 1.0 if hot else 0.0, 0.0 if hot else 1.0], float(y), 1.0 + y))
-    df = spark.createDataFrame(rows, "features array<double>, y double, w double")
-    fit = fit_logistic(df, 4)
-    x = np.array([r[0] for r in rows])
-    y = np.array([r[1] for r in rows])
-    w = np.array([r[2] for r in rows])
-    p = 1 / (1 + np.exp(-(x @ fit.coefficients + fit.intercept)))
-    grad = x.T @ (w * (p - y)) + fit.coefficients
-    grad0 = float(np.sum(w * (p - y)))
-    assert np.max(np.abs(grad)) < 1e-8 and abs(grad0) < 1e-8
+def penalised_gradient(fit, numbers, places, sizes, y, w):
+    """The objective's slope at the fitted coefficients, the intercept's last."""
+    starts = numbers.shape[1] + np.cumsum([0, *sizes])[:-1]
+    slots = starts + places
+    p = 1 / (1 + np.exp(-(numbers @ fit.coefficients[: numbers.shape[1]] + fit.coefficients[slots].sum(1) + fit.intercept)))
+    miss = w * (p - y)
+    grad = np.bincount(slots.ravel(), np.repeat(miss, len(sizes)), len(fit.coefficients)) + fit.coefficients
+    grad[: numbers.shape[1]] += numbers.T @ miss
+    return np.append(grad, miss.sum())
+
+
+@pytest.mark.parametrize("sizes", [(2,), (10_001, 3)])
+def test_logistic_optimum_has_zero_gradient(spark, sizes):
+    draw = np.random.default_rng(3)
+    n = 400 if sizes == (2,) else 30_000
+    numbers = draw.normal(size=(n, 2))
+    # Indicators plus intercept are collinear: only the penalty fixes that direction.
+    places = np.stack([np.minimum(draw.geometric(0.002, n), size) - 1 if size > 3 else draw.integers(0, size, n) for size in sizes], 1)
+    y = (draw.random(n) < 1 / (1 + np.exp(-(1.5 * numbers[:, 0] - numbers[:, 1] + 0.3 + places[:, 0] % 2)))).astype(float)
+    w = 1.0 + y
+    rows = pd.DataFrame({"numbers": numbers.tolist(), "places": places.tolist(), "y": y, "w": w})
+    df = spark.createDataFrame(rows, "numbers array<double>, places array<int>, y double, w double").repartition(4).cache()
+    fit = fit_logistic(df, 2, sizes)
+    assert np.max(np.abs(penalised_gradient(fit, numbers, places, sizes, y, w))) < 1e-8
+    scored = df.select(F.sum(fit.probability(F.col("numbers"), F.col("places")) * F.col("w")), F.sum(F.col("y") * F.col("w"))).first()
+    assert scored[0] == pytest.approx(scored[1])

@@ -92,4 +92,5 @@ def test_test_rows_never_change_fitted_statistics(scored):
 
     scrambled = split.select(*[scrub(c) for c in split.columns])
     refitted = prep.fit_features(scrambled.where(F.col("conjunto") == "train"), num, cat)
-    assert refitted == fitted
+    learned = lambda model: (model.medians, model.scales, model.modes, sorted(map(tuple, model.categories.collect())))
+    assert learned(refitted) == learned(fitted)

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 
 from propensa.operators import quality, reports
-from propensa.operators.prep import FeatureModel
+from propensa.operators.prep import fit_features
 from propensa.plans.recalculation import run_label
 from propensa.storage import current_version, publish
 
@@ -41,13 +41,15 @@ def test_segments_lose_all_surrounding_white_space(spark):
 
 
 def test_ten_thousand_and_one_categories(spark):
-    names = tuple(sorted(f"c{i}" for i in range(10_001)))
-    model = FeatureModel(("x",), ("c",), {"x": 2.0}, {"x": 4.0}, {"c": names[3]}, {"c": names})
+    names = sorted(f"c{i}" for i in range(10_001))
+    train = spark.createDataFrame([(float(i % 3), name) for i, name in enumerate([*names, names[3]])], "x double, c string").repartition(5)
+    model = fit_features(train, ["x"], ["c"])
     rows = spark.createDataFrame([(1, 8.0, names[-1]), (2, None, None), (3, 0.0, "unseen")], "numero_id long, x double, c string")
-    found = {r.numero_id: r.features for r in model.transform(rows).collect()}
+    assert {r.posicion: r.categoria for r in model.categories.collect()} == dict(enumerate(names))
+    found = {r.numero_id: r.features for r in model.transform(rows).select("numero_id", model.features()).collect()}
     assert all(len(v) == 10_002 for v in found.values())
-    assert (found[1][0], found[1][-1], sum(found[1][1:])) == (2.0, 1.0, 1.0)
-    assert (found[2][0], found[2][4], sum(found[2][1:])) == (0.5, 1.0, 1.0)
+    assert (found[1][0], found[1][-1], sum(found[1][1:])) == (8.0 / model.scales["x"], 1.0, 1.0)
+    assert (found[2][0], found[2][4], sum(found[2][1:])) == (1.0 / model.scales["x"], 1.0, 1.0)
     assert sum(found[3]) == 0.0
 
 

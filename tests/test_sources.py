@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import types as T
@@ -10,6 +11,8 @@ from pyspark.sql import types as T
 from propensa.config import SOURCE_NAMES
 from propensa.plans.base import income_estimate
 from propensa.sources import SourceError, load_sources, read_csv, source_locations, write_csv
+from propensa.sources.catalog import read_source
+from propensa.sources.text import TIMESTAMPS
 
 
 def test_all_sources_open_and_register(spark, sf0001):
@@ -34,6 +37,30 @@ def test_jobs_take_a_location_and_format_per_source(spark, sf0001, scratch_dir):
     assert [tuple(r) for r in income_estimate(spark, locations).collect()] == [(1, 3.0)]
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_sources_keep_every_value(spark, scratch_dir, fmt):
+    # Rows made up for the test, with text that CSV must quote.
+    landed = datetime(2024, 3, 1, 12, 0, 0, 123456)
+    texts = [None, "", " padded ", 'comma, "quote"', "new\nline", "carriage\r\nreturn", "0042", "é\\", "#x", "None", "\t"]
+    rows = [(9007199254740993 + i, "2024-02-29", text, 0.1 * i, landed, "extra") for i, text in enumerate(texts)] + [(None, None, None, None, landed, None)]
+    table = spark.createDataFrame(rows, "numero_id long, fecha string, producto string, saldo double, cargado_en timestamp, nota string")
+    table = table.select("nota", "saldo", "producto", "fecha", "cargado_en", "numero_id")
+    path = f"{scratch_dir}/ledger"
+    if fmt == "csv":
+        write_csv(table, path)
+    else:
+        table.write.option("timestampFormat", TIMESTAMPS).json(path)
+    found = read_source(spark, "aho_cte", (fmt, path))
+    assert sorted(found.collect(), key=str) == sorted(table.select(*found.columns).collect(), key=str)
+    assert found.schema == table.select(*found.columns).schema
+
+
+def test_csv_source_without_a_column_is_named(spark, scratch_dir):
+    write_csv(spark.createDataFrame([(1,)], "numero_id long"), f"{scratch_dir}/estimates")
+    with pytest.raises(SourceError, match="estimador_ing.*estimador_ingreso"):
+        read_source(spark, "estimador_ing", ("csv", f"{scratch_dir}/estimates"))
+
+
 def test_wrong_type_is_named(spark, sf0001, scratch_dir):
     path = os.path.join(scratch_dir, "estimador_ing.parquet")
     spark.createDataFrame([("1", 2.0)], "numero_id string, estimador_ingreso double").write.parquet(path)
