@@ -18,17 +18,18 @@ def _customers() -> Column:
     return F.count(F.col(ID)).cast("long").alias("clientes")
 
 
-def segment_summary(scored: DataFrame) -> DataFrame:
-    """Per heuristic tier: customers, mean score and total amounts, in tier-name order."""
+def segment_summary(scored: DataFrame, *by: str) -> DataFrame:
+    """Per heuristic tier: customers, mean score and total amounts, in tier-name order. ``by`` adds keys before the tier."""
+    keys = [*by, "segmento_prioridad"]
     return (
-        scored.groupBy("segmento_prioridad")
+        scored.groupBy(*keys)
         .agg(
             _customers(),
             F.avg("score_adopcion").alias("score_promedio"),
             F.sum("monto_potencial_12m").alias("monto_total"),
             F.sum("monto_potencial_12m_conservador").alias("monto_conservador_total"),
         )
-        .orderBy("segmento_prioridad")
+        .orderBy(*keys)
     )
 
 
@@ -65,9 +66,13 @@ def population_kpis(labelled: DataFrame) -> DataFrame:
 WHITE_SPACE = " \t\n\x0b\f\r\xa0"
 
 
+def normalized(column: str) -> Column:
+    """A text column with surrounding white space removed and lower-cased."""
+    return F.lower(F.btrim(F.col(column), F.lit(WHITE_SPACE)))
+
+
 def normalized_segment() -> Column:
-    """Commercial segment with surrounding white space removed and lower-cased."""
-    return F.lower(F.btrim(F.col("desc_segmento"), F.lit(WHITE_SPACE)))
+    return normalized("desc_segmento")
 
 
 def tier_mix_by_segment(scored: DataFrame) -> DataFrame:
@@ -138,3 +143,34 @@ def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     a = after.select(F.col(ID).alias("_id_a"), F.col("segmento_prioridad").alias("tier_ahora"))
     joined = b.join(a, b["_id_b"].eqNullSafe(a["_id_a"]), "full")
     return joined.groupBy("tier_antes", "tier_ahora").agg(F.count(F.lit(1)).cast("long").alias("clientes"))
+
+
+CUBE_TEXT = ("grupo_edad", "desc_genero", "desc_segmento", "desc_tipo_de_vivienda")
+ALL_VALUES = "TODOS"
+
+
+def dashboard_cube(scored: DataFrame) -> DataFrame:
+    """Customers, scores and amounts for every subset of four demographics and the tier.
+
+    A dimension outside the subset holds ``TODOS``. A missing value is a group of its own and stays
+    NULL: what tells them apart is which dimensions a row was grouped by, not its values. The base is
+    added up once per combination of all five, and the subtotals come from those few rows.
+    """
+    dims = [*CUBE_TEXT, "segmento_prioridad"]
+    finest = scored.groupBy(*[normalized(c).alias(c) for c in CUBE_TEXT], "segmento_prioridad").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.expr("int(tiene_productos_inversion = 1)")).alias("investors"),
+        F.sum("score_adopcion").alias("score"),
+        F.sum("monto_potencial_12m").alias("amount"),
+        F.sum("monto_potencial_12m_conservador").alias("conservative"),
+    )
+    sums = finest.cube(*dims).agg(
+        *[F.grouping(c).alias(f"_all_{c}") for c in dims],
+        F.sum("n").alias("clientes"),
+        F.sum("investors").alias("inversionistas"),
+        (F.sum("score") / F.sum("n")).alias("score_promedio"),
+        F.sum("amount").alias("monto_total"),
+        F.sum("conservative").alias("monto_conservador_total"),
+    )
+    named = [F.when(F.col(f"_all_{c}") == 1, ALL_VALUES).otherwise(F.col(c)).alias(c) for c in dims]
+    return sums.select(*named, "clientes", "inversionistas", "score_promedio", "monto_total", "monto_conservador_total")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from propensa.config import LEDGER_NAMES, LOADED_AT, SCORE
 from propensa.operators import reports
+from propensa.operators import runs
 from propensa.operators.base import customer_base
 from propensa.operators.scoring import score_base
 from propensa.plans.base import build_scored, open_sources
@@ -43,3 +44,13 @@ def tier_migration(spark: SparkSession, source_dir: str, earlier: datetime = EAR
     before = score_base(before_base, SCORE).scored
     after = build_scored(spark, source_dir).scored
     return reports.tier_migration(before, after)
+
+
+def segment_summary_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The heuristic tier summary as each past month's run would have seen it, to show tier drift."""
+    return reports.segment_summary(runs.score_runs(open_sources(spark, source_dir)), "mes")
+
+
+def tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's tiers over the monthly runs, as stretches with a first and a last month."""
+    return runs.tier_stretches(runs.score_runs(open_sources(spark, source_dir)))

@@ -126,6 +126,11 @@ def amount_by_tier_and_segment(spark: SparkSession, source_dir: str) -> DataFram
     return reports.amount_by_tier_and_segment(build_scored(spark, source_dir).scored)
 
 
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business dashboard: every combination of demographics and tier, with subtotals."""
+    return reports.dashboard_cube(build_scored(spark, source_dir).scored)
+
+
 def top_customers_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign list without a model: the highest heuristic scores."""
     scored = build_scored(spark, source_dir).scored.select(*SCORED_COLUMNS)

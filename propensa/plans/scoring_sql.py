@@ -241,3 +241,17 @@ SELECT 'inv_last' AS columna, CAST(0.70 AS DOUBLE) AS p, q_last AS valor FROM la
 UNION ALL SELECT 'inv_hist', CAST(0.75 AS DOUBLE), q_hist FROM label_q
 UNION ALL SELECT 'ingreso_disponible_mensual', CAST(0.80 AS DOUBLE), q_disp FROM label_q
 UNION ALL SELECT 'riqueza_neta', CAST(0.80 AS DOUBLE), q_riq FROM label_q"""
+
+
+def _plain(c: str) -> str:
+    return f"lower(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)))"
+
+
+CUBE_DIMENSIONS = ("grupo_edad", "desc_genero", "desc_segmento", "desc_tipo_de_vivienda", "segmento_prioridad")
+DASHBOARD_CUBE_SQL = f"""WITH {SCORED_CTES},
+plain AS (SELECT {", ".join(f"{_plain(c)} AS {c}" for c in CUBE_DIMENSIONS[:4])}, segmento_prioridad,
+    tiene_productos_inversion, score_adopcion, monto_potencial_12m, monto_potencial_12m_conservador FROM scored)
+SELECT {", ".join(f"CASE WHEN grouping({c}) = 1 THEN 'TODOS' ELSE {c} END AS {c}" for c in CUBE_DIMENSIONS)},
+    count(*) AS clientes, count(*) FILTER (tiene_productos_inversion = 1) AS inversionistas, avg(score_adopcion) AS score_promedio,
+    sum(monto_potencial_12m) AS monto_total, sum(monto_potencial_12m_conservador) AS monto_conservador_total
+FROM plain GROUP BY CUBE ({", ".join(CUBE_DIMENSIONS)})"""

@@ -47,6 +47,7 @@ def all_sql() -> dict[str, str]:
         "population_kpis": s.POPULATION_KPIS_SQL,
         "tier_mix_by_segment": s.TIER_MIX_BY_SEGMENT_SQL,
         "amount_by_tier_and_segment": s.AMOUNT_BY_TIER_AND_SEGMENT_SQL,
+        "dashboard_cube": s.DASHBOARD_CUBE_SQL,
         "top_customers_by_score": s.TOP_CUSTOMERS_BY_SCORE_SQL,
         "label_by_tier": s.LABEL_BY_TIER_SQL,
         "product_family_mix": s.PRODUCT_FAMILY_MIX_SQL,

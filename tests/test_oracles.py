@@ -21,6 +21,7 @@ JOBS = {
     "exact_quantiles": scoring.exact_quantiles,
     "score_components": scoring.score_components,
     "tier_mix_by_segment": scoring.tier_mix_by_segment,
+    "dashboard_cube": scoring.dashboard_cube,
     "top_customers_by_score": scoring.top_customers_by_score,
     "proxy_label": modeling.proxy_label,
     "stratified_split": modeling.stratified_split_job,
