@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES, SLICE_ROWS = 2 << 20, 1 << 15
+#: Entries in a bucket of a packed exchange.
+BUCKET = 1 << 22
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -46,9 +48,13 @@ def gather(table: pa.Table, **kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in kinds.items()]
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets for packed exchanges: several per shuffle partition, so that partitions even out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, entries: int) -> int:
+    """Buckets for a packed exchange of so many entries, each bucket being held by one task at a time.
+
+    Several per shuffle partition, so that partitions even out, and more once a bucket would hold too
+    many entries. So a bucket stays the same size however large the input.
+    """
+    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-entries // BUCKET))
 
 
 def only(docs: DataFrame) -> DataFrame:

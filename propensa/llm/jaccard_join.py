@@ -28,8 +28,6 @@ from propensa.storage import cut_lineage
 
 #: A shingle hash has so many bits.
 HASH_BITS = 48
-#: Shingles are counted if they can be in a prefix: with a hash in this share of the range.
-COUNTED = 0.3
 #: Frequent: in more than one of so many sets, and in so many at least. Bounds how many there can be.
 ONE_IN, LEAST = 5_000, 16
 #: Fewest bits in a set's bitmap.
@@ -133,10 +131,9 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             for i, node in enumerate(nodes.tolist()):
                 if node not in seen:
                     seen.add(node)
-                    own = hashes[starts[i] : starts[i + 1]]
-                    held.append(own[: np.searchsorted(own, np.uint64(COUNTED * (1 << HASH_BITS)))])
+                    held.append(hashes[starts[i] : starts[i + 1]])
                     size += len(held[-1])
-            if size > 4 * HELD:
+            if size > 8 * HELD:
                 yield repeated()
                 held, size = [], 0
         if held:
@@ -162,9 +159,12 @@ def prefix(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return rare[:needed] if len(rare) >= needed else np.concatenate([rare, hashes[often][: needed - len(rare)]])
 
 
-def shared_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Meetings: `meeting` and `node` for every set of two nodes or more that have a prefix shingle in common."""
-    buckets = bucket_count(docs.sparkSession)
+def shared_prefixes(docs: DataFrame, frequent: np.ndarray, shingles: int) -> DataFrame:
+    """Meetings: `meeting` and `node` for every set of two nodes or more that have a prefix shingle in common.
+
+    `shingles` is how many all sets have together; a fifth of them are in prefixes.
+    """
+    buckets = bucket_count(docs.sparkSession, shingles // 5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, shingles, nodes, size = set(), [], [], 0
@@ -243,7 +243,7 @@ def candidates(shared: DataFrame, sets: DataFrame, choice: str) -> DataFrame:
     nearest of the leaders it meets; with `apart`, with the nearest node of another component; `all`
     gives every near pair of different components.
     """
-    buckets = bucket_count(shared.sparkSession)
+    buckets = bucket_count(shared.sparkSession, shared.count())
 
     def pair(table: pa.Table) -> pa.Table:
         meetings, nodes, sizes, groups = (table.column(c).to_numpy() for c in ("meeting", "node", "n", "component"))
@@ -328,7 +328,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     takes the group's smallest one, or null.
     """
     described = cut_lineage(describe_sets(docs), "sets")
-    shared = cut_lineage(shared_prefixes(docs, frequent_shingles(described)), "shared-prefixes")
+    shingles = described.agg(F.sum("n")).first()[0] or 0
+    shared = cut_lineage(shared_prefixes(docs, frequent_shingles(described), shingles), "shared-prefixes")
     sets = described.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
     pairs = cut_lineage(candidates(shared, sets.withColumn("component", F.col("node")), "leader"), "pairs")
     links = cut_lineage(verified(pairs, docs, described), "links")

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ SENTENCE_CUT, WORD_CUT = 4, 48
 STEP = 32
 #: How the vocabulary's text is split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Blanks in a row from which a stretch is encoded on its own.
+LONG_BLANKS = 100_000
+BLANKS = regex.compile(r"\s{%d,}+" % LONG_BLANKS)
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -49,6 +53,26 @@ def encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=token_bytes(tokenizer), special_tokens=special)
 
 
+class Encoder:
+    """Ids of texts. Very long blank stretches, which the library's search for pieces can't take, are encoded on their own."""
+
+    def __init__(self, definition: str):
+        self.text = encoding(definition)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=token_bytes(json.loads(definition)), special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_BLANKS or not (stretches := list(BLANKS.finditer(text))):
+            return self.text.encode(text, allowed_special="all")
+        ids, at = [], 0
+        for stretch in stretches:
+            # The last blank before a word belongs to the word's piece.
+            stop = stretch.end() - (stretch.end() < len(text))
+            ids += self.text.encode(text[at : stretch.start()], allowed_special="all")
+            ids += self.blanks.encode_ordinary(text[stretch.start() : stop])
+            at = stop
+        return ids + self.text.encode(text[at:], allowed_special="all")
+
+
 def sentence_ends(definition: str) -> np.ndarray:
     """For each id, whether a sentence or line may end after it. Id 0 ends a document."""
     tokens = token_bytes(json.loads(definition))
@@ -153,7 +177,7 @@ def pack_documents(docs: DataFrame, definition: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = encoding(definition), Packer(sentence_ends(definition), TaskContext.get().partitionId())
+        tokens, packer = Encoder(definition), Packer(sentence_ends(definition), TaskContext.get().partitionId())
         names = [field.split()[0] for field in SCHEMA.split(", ")]
 
         def batch(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +186,7 @@ def pack_documents(docs: DataFrame, definition: str) -> DataFrame:
 
         for part in slices(batches):
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                packer.add(doc_id, np.array([*tokens.encode(text, allowed_special="all"), 0], "<u4"))
+                packer.add(doc_id, np.array([*tokens.encode(text), 0], "<u4"))
                 if packer.size >= STRETCH:
                     yield from batch(packer.rows())
         yield from batch(packer.rows(last=True))

@@ -83,7 +83,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Takes `row`, a number that is equal for equal rows, and `text`.
     """
-    buckets = bucket_count(docs.sparkSession)
+    # A chunk has BLANKS words or so and starts two windows.
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = bucket_count(docs.sparkSession, characters // 2 // BLANKS)
     by_row = lambda rows: (rows.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

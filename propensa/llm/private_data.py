@@ -24,18 +24,20 @@ from propensa.llm.batches import only, slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
+#: No pattern tries again within a run of characters that it has seen, so time grows with the text's length.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 #: Values that a text itself calls secret; they label the sample, as no base pattern knows them.
 NAMED_SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\s{0,3}[=:]\s{0,3}\"?([A-Za-z0-9+/_-]{16,})")
-TOKEN = re.compile(r"[^\s\"'<>=:,;#*$%&|!?]*[0-9@][^\s\"'<>=:,;#*$%&|!?]*")
+TOKEN = re.compile(r"[^\s\"'<>=:,;#*$%&|!?]++")
 MARKS = re.compile(r"[0-9@]")
-#: Documents that the weights are fitted on.
-SAMPLE = 2_000
+#: Documents that the weights are fitted on, and characters of each, from shortly before its first digit or at sign.
+SAMPLE, SAMPLE_CHARACTERS = 2_000, 20_000
 #: Characters of the shortest token that says something about a person on its own.
 SHORTEST = 7
 #: Probability from which a token counts as personal data.
@@ -50,18 +52,39 @@ def luhn(digits: str) -> bool:
 def holds(kind: str, match: str) -> bool:
     digits = re.sub("[^0-9]", "", match)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.split("."))
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return kind != "phone" or 9 <= len(digits) <= 15
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses, found by their at signs: what may stand before one, and a domain after it."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = done + len(text[done:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at) if start < at else None
+        if domain:
+            yield start, domain.end()
+        done = domain.end() if domain else at + 1
+        at = text.find("@", done)
+
+
+def matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    return emails(text) if kind == "email" else (m.span() for m in PATTERNS[kind].finditer(text))
+
+
+def tokens(text: str) -> Iterator[re.Match]:
+    """Those with a digit or an at sign."""
+    return (m for m in TOKEN.finditer(text) if MARKS.search(text, *m.span()))
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of every match that holds, by kind and then by start."""
     if not MARKS.search(text):
         return []
     kinds = [k for k, mark in enumerate(("@", ".", "", "+")) if mark in text]
-    return [(k, m.start(), m.end()) for k in kinds for m in PATTERNS[KINDS[k]].finditer(text) if holds(KINDS[k], m.group())]
+    return [(k, start, end) for k in kinds for start, end in matches(KINDS[k], text) if holds(KINDS[k], text[start:end])]
 
 
 class Nodes(NamedTuple):
@@ -102,7 +125,7 @@ def nodes(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Nodes:
         marked.sort()
         last: dict[str, int] = {}
         at = 0
-        for i, match in enumerate(TOKEN.finditer(text)):
+        for i, match in enumerate(tokens(text)):
             start, end = match.span()
             node = len(found)
             while at < len(marked) and marked[at][1] <= start:
@@ -189,11 +212,12 @@ def all_spans(texts: list[str], weights: Weights) -> list[tuple[list[tuple[int,
 
 
 def training_texts(docs: DataFrame) -> list[str]:
-    """Up to SAMPLE texts that hold a digit or an at sign, picked by a hash of the text."""
+    """Up to SAMPLE texts that hold a digit or an at sign, picked by a hash of the text; of long ones a part."""
     marked = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
     picked = marked.select("hash").distinct().orderBy("hash").limit(SAMPLE)
     limit = picked.agg(F.max("hash")).first()[0]
-    return [] if limit is None else sorted(row.text for row in marked.where(F.col("hash") <= limit).select("text").distinct().collect())
+    part = F.substring("text", F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - 100, F.lit(1)), F.lit(SAMPLE_CHARACTERS)).alias("text")
+    return [] if limit is None else sorted(row.text for row in marked.where(F.col("hash") <= limit).select(part).distinct().collect())
 
 
 def find_private_data(docs: DataFrame, weights: Weights) -> DataFrame:

@@ -19,6 +19,11 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(["", "", "", ".", ","]) for _ in range(words))
 
 
+@pytest.fixture(scope="session")
+def write_prose():
+    return prose
+
+
 @pytest.fixture(scope="session")
 def rows() -> list[tuple]:
     """Nulls, empty and blank texts, a very long one, repeated rows, a repeated id, copies, and columns with clashing names."""
