@@ -22,10 +22,10 @@ def with_text(docs: DataFrame, text: F.Column) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language: those without letters."""
+    """Drops documents without a recognisable language: those without letters, null and empty texts among them."""
     samples = language_id.labelled_samples(docs)
     if not samples:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
@@ -40,24 +40,24 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies; of repeated rows one stays."""
     groups = jaccard_join.near_copy_groups(docs)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first")).distinct()
+    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi")
     return kept.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages that stand in several documents from all but one."""
+    """Removes passages that stand in several documents from all but one. Null and empty texts stay as they are."""
     return with_text(passage_dedup.without_repeated_passages(docs), F.col("text"))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Masks personal data by its kind."""
+    """Masks personal data by its kind. Null texts stay null."""
     weights = private_data.fit(private_data.training_texts(docs))
     return with_text(docs, private_data.mask(F.col("text"), weights))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the token ids of what is left into sequences of at most 1,024."""
+    """Packs the token ids of what is left into sequences of at most 1,024. An empty text is its closing id alone."""
     return packing.pack_documents(docs, definition(packing.BYTE_FILE))
 
 
