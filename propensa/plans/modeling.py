@@ -52,17 +52,8 @@ class FinalRun:
     models: dict
 
 
-def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = None) -> FinalRun:
-    """Label, split, fit both models on training rows, pick the best on test rows, score all.
-
-    Besides the base, the only wide table written is the one with every row's probability.
-    """
-    labelled = labelled_scored(spark, source_dir, scored)
-    split = stratified_split(labelled)
-    num_cols, cat_cols = feature_columns(split)
-    train = split.where(F.col("conjunto") == "train")
-    features = prep.fit_features(train, num_cols, cat_cols)
-    vectors = cut_lineage(features.transform(split, keep=(ID, "target_proxy", "conjunto")), "vectors")
+def fit_and_compare(vectors: DataFrame, features: prep.FeatureModel) -> tuple[dict, DataFrame]:
+    """Both models fitted on the training rows of ``vectors``, and their metrics on the test rows, best first."""
     train_vec = vectors.where(F.col("conjunto") == "train")
     test_vec = vectors.where(F.col("conjunto") == "test")
     # The two fits are independent Spark jobs; submitting them together keeps every core busy
@@ -79,6 +70,21 @@ def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = N
     board = cut_lineage(metric_ops.leaderboard(long_df, MODEL_NAMES), "leaderboard").orderBy(
         F.col("auc_roc").desc_nulls_last(), "modelo"
     )
+    return fitted, board
+
+
+def run_final(spark: SparkSession, source_dir: str, scored: DataFrame | None = None) -> FinalRun:
+    """Label, split, fit both models on training rows, pick the best on test rows, score all.
+
+    Besides the base, the only wide table written is the one with every row's probability.
+    """
+    labelled = labelled_scored(spark, source_dir, scored)
+    split = stratified_split(labelled)
+    num_cols, cat_cols = feature_columns(split)
+    train = split.where(F.col("conjunto") == "train")
+    features = prep.fit_features(train, num_cols, cat_cols)
+    vectors = cut_lineage(features.transform(split, keep=(ID, "target_proxy", "conjunto")), "vectors")
+    fitted, board = fit_and_compare(vectors, features)
     winner = board.first()["modelo"]
     scored_all = cut_lineage(
         model_ops.score(fitted[winner], features, features.transform(split, keep=split.columns), out="prob_ml_adopcion").drop("numbers", "places"),
