@@ -29,7 +29,7 @@ BEST = 10
 #: Shares of all documents that part the terms of one owner from those of the next.
 OWNERS = (0.01, 0.05, 0.2)
 #: Items in a bundle, and documents in a block.
-BUNDLE, BLOCK = 256, 1 << 14
+BUNDLE, BLOCK = 256, 1 << 13
 #: A term's frequency in one document counts for less than this, before its weight.
 MOST = 1_000_000
 #: Bits of the fixed-size table of terms worth counting.
