@@ -4,6 +4,7 @@ and the 61-column final base with its reports."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,8 @@ def fit_and_compare(vectors: DataFrame, features: prep.FeatureModel) -> tuple[di
     # The two fits are independent Spark jobs; submitting them together keeps every core busy
     # while the logistic passes (small, short jobs) run beside the forest's.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        logistic = pool.submit(model_ops.fit_logistic, train_vec, features)
-        forest = pool.submit(model_ops.fit_forest, train_vec, features)
+        logistic = pool.submit(copy_context().run, model_ops.fit_logistic, train_vec, features)
+        forest = pool.submit(copy_context().run, model_ops.fit_forest, train_vec, features)
         fitted = {"logistic": logistic.result(), "random_forest": forest.result()}
     test_scores = test_vec
     for name, model in fitted.items():

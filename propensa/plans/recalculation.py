@@ -21,7 +21,7 @@ from propensa.operators.ledgers import stacked_ledgers
 from propensa.plans.base import build_scored, open_sources
 from propensa.plans.modeling import run_final
 from propensa.sources import open_location, read_csv, source_locations, write_csv
-from propensa.storage import is_complete, output_path
+from propensa.storage import is_complete, output_path, scratch_tables
 
 OUTPUTS = (
     "base_analitica_cliente",
@@ -85,17 +85,15 @@ def monthly_recalculation(
         "top_clientes_ml": lambda: reports.top_customers(final().final, "prob_ml_adopcion", MODEL.campaign_size),
     }
     written = 0
-    schemas = {}
-    for name in OUTPUTS:
-        path = f"{run_dir}/{name}"
-        if is_complete(spark, path):
-            continue
-        if stop_after is not None and written >= stop_after:
-            raise RuntimeError(f"run {label} stopped after {written} outputs")
-        df = makers[name]()
-        schemas[name] = df.schema
-        write_csv(df, path, single_file=name not in ("base_analitica_cliente", "base_analitica_final"))
-        written += 1
+    with scratch_tables(spark):
+        for name in OUTPUTS:
+            path = f"{run_dir}/{name}"
+            if is_complete(spark, path):
+                continue
+            if stop_after is not None and written >= stop_after:
+                raise RuntimeError(f"run {label} stopped after {written} outputs")
+            write_csv(makers[name](), path, single_file=name not in ("base_analitica_cliente", "base_analitica_final"))
+            written += 1
     spark.createDataFrame([(label, run_dir)], "label string, run_dir string").withColumn(
         "published_at", F.current_timestamp()
     ).coalesce(1).write.mode("append").parquet(f"{root}/published")

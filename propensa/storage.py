@@ -11,7 +11,9 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 
 APP_FOLDER = "propensa"
 
+#: Folders of intermediate tables made within the innermost `scratch_tables`.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
@@ -50,7 +55,28 @@ def output_path(spark: SparkSession, *parts: str, scope: str | Mapping | None =
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Fresh location for an intermediate table."""
-    return "/".join([shared_dir(spark), APP_FOLDER, "scratch", uuid.uuid4().hex, name])
+    folder = "/".join([shared_dir(spark), APP_FOLDER, "scratch", uuid.uuid4().hex])
+    if _made.get() is not None:
+        _made.get().append(folder)
+    return f"{folder}/{name}"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables made within it, at its end or on an error.
+
+    For jobs that write out or collect their results before that end; a DataFrame that still reads
+    such a table fails afterwards. A thread started inside takes part if it runs in a copy of the context.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def write_table(df: DataFrame, path: str) -> None:

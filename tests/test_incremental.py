@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -12,6 +14,7 @@ from propensa.operators.base import customer_base
 from propensa.operators.incremental import BaseStore, features_from_partials, monthly_partials
 from propensa.operators.ledgers import ledger_rollups, stacked_ledgers
 from propensa.plans.base import open_sources
+from propensa.storage import cut_lineage, scratch_tables
 from propensa.streaming.ledgers import MonthlyTotalsStore
 
 
@@ -51,6 +54,35 @@ def test_a_load_sent_again_under_another_name_counts(spark, scratch_dir):
     assert [(r.n_reg, r.saldo_sum) for r in store.features().collect()] == [(2, 10.0)]
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, odd, scratch_dir):
+    frames = open_sources(spark, odd)
+    store = BaseStore(spark, f"{scratch_dir}/buckets", buckets=8)
+    assert store.create(frames, stacked_ledgers(frames))
+    before, old = {path: path.stat().st_mtime_ns for path in Path(store.root).glob("*/v=*/*/*.parquet")}, oracle.spark_frame(store.base())
+    customer = int(old["numero_id"].dropna().iloc[0])
+    rows = spark.createDataFrame([("bolsillos", customer, "2031-01-31", None, 5.0)], "ledger string, numero_id long, fecha string, producto string, saldo double")
+    assert store.merge(frames, rows, "one customer")
+    version = store.current()
+    assert sorted(version.partials) == sorted(version.base) == [0] * 7 + [1]
+    assert {path: path.stat().st_mtime_ns for path in before} == before
+    assert len({path.parent.name for path in Path(store.root).glob("*/v=1/*/*.parquet")}) == 1
+    new = oracle.spark_frame(store.base())
+    changed = lambda frame: frame[frame["numero_id"] == customer]
+    assert changed(new)["bol_saldo_last"].tolist() == [5.0] and changed(new)["bol_n_reg"].iloc[0] == changed(old)["bol_n_reg"].iloc[0] + 1
+    oracle.assert_same(new[new["numero_id"] != customer], old[old["numero_id"] != customer], keys=["numero_id"])
+    # A batch without rows is logged and changes no bucket.
+    assert store.merge(frames, rows.limit(0), "nothing") and store.current().base == version.base
+
+
+def test_scratch_tables_go_at_the_end(spark):
+    kept = cut_lineage(spark.range(3), "kept")
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark):
+        folder = Path(cut_lineage(spark.range(3), "gone").inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists()
+        1 / 0
+    assert not folder.parent.exists() and kept.count() == 3
+
+
 def test_monthly_totals_wait_for_each_ledger_and_close_open_months(spark, scratch_dir):
     schema = "ledger string, fecha string, numero_id long, saldo double, cargado_en timestamp"
     at = lambda month, day: datetime(2024, month, day, tzinfo=timezone.utc)
