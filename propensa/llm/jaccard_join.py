@@ -1,13 +1,15 @@
 """Exact Jaccard similarity join of documents over five-word shingles.
 
 Two sets with a similarity of 0.8 share a shingle among the first fifth of each, in any common order
-(the prefix). If f shingles of a prefix are frequent, the prefix is lengthened by f places, and f + 1
-shared ones are then certain: at least one of them isn't frequent. So frequent shingles lead to no
-candidates at all, except for documents that hold hardly any others.
+(the prefix), and k shared ones are certain if both prefixes are k - 1 places longer. Each document's
+prefix is lengthened by its estimated candidates: by one place for every frequent shingle in it, and by
+one more each time that the number of sets these occur in doubles. A pair must share as many prefix
+shingles as the less demanding of the two asks for. As at least one of them isn't frequent, frequent
+shingles lead to no candidates at all, except for documents that hold hardly any others.
 
 Equal sets are one node. Shingles that the same nodes share are one meeting of those nodes, however
-many there are. Nodes that meet are compared by bitmaps, whose difference never exceeds the sets' own,
-and what is left is verified on the sets. A first round verifies each node with the nearest of its
+many there are. Nodes that meet are compared by bitmaps, whose difference never exceeds the sets' own:
+first for enough shared prefix shingles, then as whole sets. What is left is verified on the sets. A first round verifies each node with the nearest of its
 leaders, a second with the nearest node of another component. The third compares whatever is still
 apart, so no link between components is missed and groups of near copies don't unfold into all their
 pairs.
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,54 +145,87 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return only(docs).mapInArrow(run, "doc_id long, n long, node long, bits binary, shingles array<long>, counts array<long>")
 
 
-def frequent_shingles(described: DataFrame) -> np.ndarray:
-    """Shingles in more than one of ONE_IN sets; at most the mean size of a set times ONE_IN of them exist."""
+def frequent_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in more than one of ONE_IN sets, rising, and in how many sets each was counted.
+
+    At most the mean size of a set times ONE_IN of them exist.
+    """
     sets = described.where("node is not null").count()
     counted = described.where("shingles is not null").select(F.explode(F.arrays_zip("shingles", "counts")).alias("s"))
     totals = counted.groupBy("s.shingles").agg(F.sum("s.counts").alias("n")).where(F.col("n") >= max(LEAST, sets // ONE_IN))
-    return np.sort(totals.select("shingles").toPandas()["shingles"].to_numpy(np.uint64))
-
-
-def prefix(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The shingles of a set by which it is found."""
-    needed = len(hashes) - -(-4 * len(hashes) // 5) + 1
-    at = np.searchsorted(frequent, hashes)
-    often = frequent[np.minimum(at, len(frequent) - 1)] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-    rare = hashes[~often]
-    return rare[:needed] if len(rare) >= needed else np.concatenate([rare, hashes[often][: needed - len(rare)]])
-
-
-def shared_prefixes(docs: DataFrame, frequent: np.ndarray, shingles: int) -> DataFrame:
+    found = totals.toPandas().sort_values("shingles")
+    return found["shingles"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
+
+
+def prefix(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The shingles by which a set is found, the length of its prefix, and how many of that must be shared."""
+    least = -(-4 * len(hashes) // 5)
+    first = len(hashes) - least + 1
+    if not len(frequent):
+        return hashes[:first], first, 1
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    often = frequent[at] == hashes
+    rare = np.flatnonzero(~often)
+    if len(rare) < first:
+        return np.concatenate([hashes[rare], hashes[often][: first - len(rare)]]), first, 1
+    end = rare[first - 1] + 1
+    candidates = int(counts[at[:end][often[:end]]].sum())
+    shared = min(least, 1 + int(end) - first + candidates.bit_length())
+    return hashes[rare[:first]], first + shared - 1, shared
+
+
+def shared_prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shingles: int) -> DataFrame:
     """Meetings: `meeting` and `node` for every set of two nodes or more that have a prefix shingle in common.
 
-    `shingles` is how many all sets have together; a fifth of them are in prefixes.
+    Rows without a meeting describe the lengthened prefixes: the shingles that a `node` must share
+    (`needed`), its prefix's `length`, and the bitmap of that (`prefix`). `shingles` is how many all
+    sets have together; a fifth of them are in prefixes.
     """
     buckets = bucket_count(docs.sparkSession, shingles // 5)
+    longer = ["node", "needed", "length", "prefix"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, shingles, nodes, size = set(), [], [], 0
+        seen, found, nodes, size = set(), [], [], 0
 
         def passed() -> pa.RecordBatch:
-            found = np.concatenate(shingles)
-            owners = np.repeat(np.array(nodes, np.int64), [len(s) for s in shingles])
-            return scatter((found % np.uint64(buckets)).astype(np.int64), {"shingles": found, "nodes": owners})
+            owners = np.repeat(np.array(nodes, np.int64), [len(s) for s in found])
+            joined = np.concatenate(found)
+            packed = scatter((joined % np.uint64(buckets)).astype(np.int64), {"shingles": joined, "nodes": owners})
+            return pa.RecordBatch.from_arrays([*packed.columns, *(pa.nulls(packed.num_rows, kind) for kind in kinds)], [*packed.schema.names, *longer])
 
         for batch in slices(batches):
             starts, hashes = shingle_sets(batch["text"].to_pylist())
+            asking = []
             for i, node in enumerate(nodes_of(starts, hashes).tolist()):
                 if starts[i] < starts[i + 1] and node not in seen:
                     seen.add(node)
                     nodes.append(node)
-                    shingles.append(prefix(hashes[starts[i] : starts[i + 1]], frequent))
-                    size += len(shingles[-1])
+                    own = hashes[starts[i] : starts[i + 1]]
+                    posted, length, needed = prefix(own, *frequent)
+                    found.append(posted)
+                    size += len(posted)
+                    if needed > 1:
+                        asking.append((node, needed, length, own[:length]))
+            if asking:
+                owners, needed, lengths, prefixes = zip(*asking)
+                bits = bitmaps(np.cumsum([0, *lengths]), np.concatenate(prefixes))
+                blank = pa.array([b""] * len(asking), pa.binary())
+                columns = [pa.array([node % buckets for node in owners], pa.int64()), blank, blank]
+                columns += [pa.array(values, kind) for values, kind in zip((owners, needed, lengths, bits), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "shingles", "nodes", *longer])
             if size > HELD:
                 yield passed()
-                shingles, nodes, size = [], [], 0
+                found, nodes, size = [], [], 0
         if size:
             yield passed()
 
     def shared(table: pa.Table) -> pa.Table:
+        described = table.filter(pc.is_valid(table["node"])).select(longer)
+        described = described.add_column(0, "meeting", pa.nulls(len(described), pa.int64()))
         shingles, nodes = gather(table, shingles=np.uint64, nodes=np.int64)
+        if not len(shingles):
+            return described
         order = np.lexsort((nodes, shingles))
         shingles, nodes = shingles[order], nodes[order]
         new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (nodes[1:] != nodes[:-1])])
@@ -200,10 +236,14 @@ def shared_prefixes(docs: DataFrame, frequent: np.ndarray, shingles: int) -> Dat
         first = np.zeros(len(starts), bool)
         first[np.unique(meetings, return_index=True)[1]] = True
         kept = np.repeat(first & (counts > 1), counts)
-        return pa.table({"meeting": np.repeat(meetings, counts)[kept].astype(np.int64), "node": nodes[kept]})
+        met = pa.table({"meeting": np.repeat(meetings, counts)[kept].astype(np.int64), "node": nodes[kept]})
+        for name, kind in zip(longer[1:], kinds[1:]):
+            met = met.append_column(name, pa.nulls(len(met), kind))
+        return pa.concat_tables([met, described])
 
-    packed = only(docs).mapInArrow(run, "bucket long, shingles binary, nodes binary")
-    return packed.groupBy("bucket").applyInArrow(shared, "meeting long, node long").distinct()
+    described = "node long, needed long, length long, prefix binary"
+    packed = only(docs).mapInArrow(run, f"bucket long, shingles binary, nodes binary, {described}")
+    return packed.groupBy("bucket").applyInArrow(shared, f"meeting long, {described}").distinct()
 
 
 class Bitmaps:
@@ -220,34 +260,54 @@ class Bitmaps:
         """These rows of one width, as they would be with fewer bits."""
         return np.bitwise_xor.reduce(self.rows[width][self.place[rows]].reshape(len(rows), -1, to // 64), axis=1)
 
+    def different(self, i: int, others: np.ndarray) -> np.ndarray:
+        """In how many places each of the others differs from set i: never more than the sets do."""
+        found = np.zeros(len(others), np.int64)
+        for width in np.unique(self.width[others]):
+            at = np.flatnonzero(self.width[others] == width)
+            to = min(width, self.width[i])
+            found[at] = np.bitwise_count(self.folded(others[at], width, to) ^ self.folded(np.array([i]), self.width[i], to)).sum(axis=1, dtype=np.int64)
+        return found
+
+
+class Met:
+    """The sets of a table's rows, with their prefixes."""
+
+    def __init__(self, table: pa.Table):
+        self.sets = Bitmaps(table["bits"], table["n"].to_numpy())
+        self.needed = pc.fill_null(table["needed"], 1).to_numpy()
+        self.prefixes = Bitmaps(pc.fill_null(table["prefix"], bytes(BITMAP // 8)), pc.fill_null(table["length"], 0).to_numpy())
+
     def near(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the others that may reach 0.8 with set i, and how far they are from it.
 
-        At 0.8, 9 * difference <= sum of sizes, and the bitmaps never differ in more places than the sets.
+        At 0.8, 9 * difference <= sum of sizes. Two prefixes share half of what their lengths exceed
+        their difference by.
         """
-        low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
+        sizes, lengths = self.sets.sizes, self.prefixes.sizes
+        low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
         others = others[5 * low >= 4 * high]
-        far = np.zeros(len(others))
-        for width in np.unique(self.width[others]):
-            at = np.flatnonzero(self.width[others] == width)
-            to = min(width, self.width[i])
-            different = np.bitwise_count(self.folded(others[at], width, to) ^ self.folded(np.array([i]), self.width[i], to)).sum(axis=1, dtype=np.int64)
-            far[at] = 9 * different / (self.sizes[others[at]] + self.sizes[i])
+        needed = np.minimum(self.needed[others], self.needed[i])
+        asked = np.flatnonzero(needed > 1)
+        if len(asked):
+            shared = (lengths[others[asked]] + lengths[i] - self.prefixes.different(i, others[asked])) // 2
+            others = np.delete(others, asked[shared < needed[asked]])
+        far = 9 * self.sets.different(i, others) / (sizes[others] + sizes[i])
         return others[far <= 1], far[far <= 1]
 
 
 def candidates(shared: DataFrame, sets: DataFrame, choice: str) -> DataFrame:
     """Pairs (`a`, `b`) of nodes to verify, among nodes that meet.
 
-    `sets` has node, n, bits and component. With the choice `leader`, each node is paired with the
+    `sets` has node, n, bits, component and what is known of lengthened prefixes. With the choice `leader`, each node is paired with the
     nearest of the leaders it meets; with `apart`, with the nearest node of another component; `all`
     gives every near pair of different components.
     """
     buckets = bucket_count(shared.sparkSession, shared.count())
 
     def pair(table: pa.Table) -> pa.Table:
-        meetings, nodes, sizes, groups = (table.column(c).to_numpy() for c in ("meeting", "node", "n", "component"))
-        bitmaps = Bitmaps(table.column("bits"), sizes)
+        meetings, nodes, groups = (table.column(c).to_numpy() for c in ("meeting", "node", "component"))
+        met = Met(table)
         order = np.lexsort((nodes, meetings))
         partners, own, distances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
 
@@ -259,7 +319,7 @@ def candidates(shared: DataFrame, sets: DataFrame, choice: str) -> DataFrame:
         for rows in np.split(order, np.flatnonzero(np.diff(meetings[order])) + 1):
             if choice == "leader":
                 while len(rows) > 1:
-                    found, far = bitmaps.near(rows[0], rows[1:])
+                    found, far = met.near(rows[0], rows[1:])
                     add(np.full(len(found), rows[0]), found, far)
                     rows = rows[1:][~np.isin(rows[1:], found)]
                 continue
@@ -269,7 +329,7 @@ def candidates(shared: DataFrame, sets: DataFrame, choice: str) -> DataFrame:
             rest, inside = rows[~largest], rows[largest]
             for k, i in enumerate(rest):
                 others = np.concatenate([inside, rest[k + 1 :]])
-                found, far = bitmaps.near(i, others[groups[others] != groups[i]])
+                found, far = met.near(i, others[groups[others] != groups[i]])
                 if choice == "apart" and len(found):
                     nearest = np.argmin(far)
                     found, far = found[[nearest]], far[[nearest]]
@@ -329,8 +389,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     described = cut_lineage(describe_sets(docs), "sets")
     shingles = described.agg(F.sum("n")).first()[0] or 0
-    shared = cut_lineage(shared_prefixes(docs, frequent_shingles(described), shingles), "shared-prefixes")
-    sets = described.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    found = cut_lineage(shared_prefixes(docs, frequent_shingles(described), shingles), "shared-prefixes")
+    shared, longer = found.where("meeting is not null").select("meeting", "node"), found.where("meeting is null").drop("meeting")
+    sets = described.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits")).join(longer, "node", "left")
     pairs = cut_lineage(candidates(shared, sets.withColumn("component", F.col("node")), "leader"), "pairs")
     links = cut_lineage(verified(pairs, docs, described), "links")
     groups = connected_components(links)

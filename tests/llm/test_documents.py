@@ -144,6 +144,35 @@ def test_near_copy_groups_equal_brute_force(docs, rows, nothing):
     assert jaccard_join.near_copy_groups(nothing).count() == 0
 
 
+def test_lengthened_prefixes_share_what_is_asked_for():
+    draw = np.random.default_rng(3)
+    template = np.sort(draw.integers(0, 1 << 48, 300, dtype=np.uint64))
+    counts = draw.integers(16, 5000, len(template))
+    demanding = 0
+    for _ in range(300):
+        common = np.concatenate([draw.choice(template, draw.integers(0, 200), replace=False), draw.integers(0, 1 << 48, draw.integers(20, 300), dtype=np.uint64)])
+        a, b = (np.unique(np.concatenate([common, draw.integers(0, 1 << 48, draw.integers(0, len(common) // 8 + 1), dtype=np.uint64)])) for _ in range(2))
+        both = np.intersect1d(a, b)
+        if 9 * len(both) < 4 * (len(a) + len(b)):
+            continue
+        (posted_a, length_a, needed_a), (posted_b, length_b, needed_b) = (jaccard_join.prefix(x, template, counts) for x in (a, b))
+        assert len(np.intersect1d(posted_a, posted_b))
+        assert len(np.intersect1d(a[:length_a], b[:length_b])) >= min(needed_a, needed_b)
+        demanding += min(needed_a, needed_b) > 1
+    assert demanding > 100
+
+
+def test_documents_that_share_a_template_only_are_no_group(spark):
+    # Made-up texts: half of each is one template; every tenth has a near copy.
+    draw = random.Random(6)
+    template = [f"t{i}" for i in range(150)]
+    texts = [template + [f"w{draw.randrange(10**6)}" for _ in range(150)] for _ in range(200)]
+    texts += [words[:-4] + ["and", "so", "it", "ends"] for words in texts[::10]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {row.doc_id: row.component_id for row in jaccard_join.near_copy_groups(docs).collect()}
+    assert found == {i: i if i < 200 else 10 * (i - 200) for i in range(220)}
+
+
 def test_repeated_passages_go_and_all_else_stays(docs, rows, nothing):
     found = passage_dedup.without_repeated_passages(docs)
     assert found.columns == docs.columns
