@@ -2,8 +2,9 @@
 
 For each language the whole corpus gives two references: the shares of character classes and those of
 its most common words. A document is kept if its own shares are near enough, by Jensen-Shannon
-distance. Short documents are not judged by shares, which would be noise. Languages of few words are
-held against the character classes of the whole corpus; other languages' words say nothing about them.
+distance. Short documents are not judged by shares, which would be noise. The fewer words a language
+has, the less its references are trusted: its character classes lean towards the whole corpus's, and a
+distance from its common words counts for less. Both change gradually with every further document.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ BLANKS = " \t\n\x0b\f\r"
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Common words per language, and words that the search for them tracks.
 COMMON, TRACKED = 16, 4096
-#: From so many words in all its documents on, a language has references of its own.
-REFERENCE_WORDS = 10_000
+#: A language's references count as much as their prior once all its documents have so many words or characters.
+PRIOR_WORDS, PRIOR_CHARS = 1_000, 50_000
 #: From so many words on, a document's shares are judged.
 JUDGED_WORDS = 100
 #: Greatest distances that are kept, for character classes and for common words.
@@ -89,10 +90,10 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def common_words(words: DataFrame) -> DataFrame:
-    """The most common words of each language with enough words, over all documents: `lang`, `common`."""
+    """The most common words of each language, over all documents: `lang`, `common`."""
     top = F.expr(f"approx_top_k(word, {COMMON}, {TRACKED})").alias("top")
-    top = words.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(top, F.count("*").alias("n"))
-    return top.where(F.col("n") >= REFERENCE_WORDS).select("lang", F.transform("top", lambda t: t["item"]).alias("common"))
+    top = words.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(top)
+    return top.select("lang", F.transform("top", lambda t: t["item"]).alias("common"))
 
 
 def summed(counts: str, places: int) -> Column:
@@ -105,8 +106,8 @@ def judge(docs: DataFrame) -> DataFrame:
     `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that repeat an earlier one)
     and `n_repeat_words`; `base_failed` if there are too few words or too many repeated ones; `kept`
     if neither that nor a distance from the language speaks against it. `class_distance` and
-    `word_distance` are null where a document is too short to be judged, `word_distance` also where its
-    language has too few words for a reference.
+    `word_distance` are null where a document is too short to be judged. `word_distance` is scaled by how
+    far its language's words are to be trusted.
     Null and empty texts fail. Repeated rows each give a row.
     """
     words = with_words(docs)
@@ -118,18 +119,19 @@ def judge(docs: DataFrame) -> DataFrame:
     counts = F.transform("common", lambda c: F.size(F.filter("known", lambda w: w == c)).cast("long"))
     found = found.withColumn("common_counts", F.when(F.size("known") > 0, counts).otherwise(F.transform("common", lambda c: F.lit(0).cast("long"))))
     found = cut_lineage(found.drop("known", "common"), "quality-counts")
-    usual = found.groupBy("lang").agg(summed("classes", len(MARKS) + 2).alias("all_classes"), summed("common_counts", COMMON).alias("all_words"), (F.count("common_counts") > 0).alias("own"))
+    usual = found.groupBy("lang").agg(summed("classes", len(MARKS) + 2).alias("all_classes"), summed("common_counts", COMMON).alias("all_words"), F.sum("n_words").alias("n_usual"))
     usual = cut_lineage(usual, "usual-counts")
     corpus = usual.agg(summed("all_classes", len(MARKS) + 2).alias("corpus_classes"))
-    classes = F.when(F.col("own"), F.col("all_classes")).otherwise(F.col("corpus_classes"))
-    usual = usual.crossJoin(corpus).select("lang", shares(classes).alias("usual_classes"), F.when(F.col("own"), shares(F.col("all_words"))).alias("usual_words"))
+    classes = F.zip_with("all_classes", shares(F.col("corpus_classes")), lambda n, share: n + PRIOR_CHARS * share)
+    trust = F.col("n_usual") / (F.col("n_usual") + PRIOR_WORDS)
+    usual = usual.crossJoin(corpus).select("lang", shares(classes).alias("usual_classes"), shares(F.col("all_words")).alias("usual_words"), trust.alias("trust"))
     found = found.join(cut_lineage(usual, "usual-shares"), "lang", "left")
     # Languages of few words have fewer common ones than there are places.
     own_words = F.transform(F.sequence(F.lit(0), F.lit(COMMON - 1)), lambda i: F.coalesce(F.get("common_counts", i), F.lit(0)))
     judged = F.col("n_words") >= JUDGED_WORDS
     some = F.aggregate(own_words, F.lit(0).cast("long"), lambda a, b: a + b) > 0
     word_distance = F.when(some, jensen_shannon(shares(own_words), F.col("usual_words"))).otherwise(1.0)
-    found = found.withColumns({"class_distance": F.when(judged, jensen_shannon(shares(F.col("classes")), F.col("usual_classes"))), "word_distance": F.when(judged & F.col("usual_words").isNotNull(), word_distance)})
+    found = found.withColumns({"class_distance": F.when(judged, jensen_shannon(shares(F.col("classes")), F.col("usual_classes"))), "word_distance": F.when(judged, F.col("trust") * word_distance)})
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= WORD_DISTANCE)
     counts_out = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
