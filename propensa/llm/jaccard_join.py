@@ -37,6 +37,8 @@ ONE_IN, LEAST = 5_000, 16
 BITMAP = 1024
 #: Hashes held by a task before it passes them on.
 HELD = 1 << 20
+#: Bytes of text hashed at a time; each takes a few dozen bytes of memory.
+TEXT = 1 << 19
 
 _random = np.random.default_rng(5)
 BYTES = _random.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -125,7 +127,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             lists = [pa.array([x.astype(np.int64)], pa.list_(pa.int64())) for x in (found[often], counts[often])]
             return pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *lists], names)
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT):
             starts, hashes = shingle_sets(batch["text"].to_pylist())
             nodes, bits = nodes_of(starts, hashes), bitmaps(starts, hashes)
             none = pa.nulls(len(nodes), pa.list_(pa.int64()))
@@ -194,7 +196,7 @@ def shared_prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], sh
             packed = scatter((joined % np.uint64(buckets)).astype(np.int64), {"shingles": joined, "nodes": owners})
             return pa.RecordBatch.from_arrays([*packed.columns, *(pa.nulls(packed.num_rows, kind) for kind in kinds)], [*packed.schema.names, *longer])
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT):
             starts, hashes = shingle_sets(batch["text"].to_pylist())
             asking = []
             for i, node in enumerate(nodes_of(starts, hashes).tolist()):
@@ -354,7 +356,7 @@ def shingles_of(nodes: DataFrame, docs: DataFrame, described: DataFrame) -> Data
     ids = described.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT):
             starts, hashes = shingle_sets(batch["text"].to_pylist())
             owned = [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(nodes_of(starts, hashes)), pa.array(owned, pa.binary())], ["node", "hashes"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.llm.batches import bucket_count, gather, scatter, slices
-from propensa.llm.jaccard_join import BASE, BYTES, HELD, SPACE, mix, powers
+from propensa.llm.jaccard_join import BASE, BYTES, HELD, SPACE, TEXT, mix, powers
 
 #: A text is cut at one blank in so many.
 BLANKS = 5
@@ -97,7 +97,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             bucket = np.where(first, (columns[0] % np.uint64(buckets)).astype(np.int64), by_row(columns[1]))
             return scatter(bucket, {**dict(zip(KINDS, columns)), "first": first})
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT):
             owner, starts, lengths, digests = windows(batch["text"].to_pylist())
             held.append((digests, batch["row"].to_numpy()[owner], starts, lengths.astype(np.int32)))
             if sum(len(h[0]) for h in held) > HELD:
