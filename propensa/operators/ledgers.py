@@ -103,16 +103,15 @@ def latest_balance(rollups: DataFrame) -> DataFrame:
     return rollups.select("ledger", ID, "saldo_last")
 
 
-def subproduct_balances(rollups: DataFrame, specs: Iterable[LedgerSpec] = LEDGERS) -> DataFrame:
-    """Long form of the token sums: one row per ledger, id and token."""
+def subproduct_balances(frames: Mapping[str, DataFrame], specs: Iterable[LedgerSpec] = LEDGERS) -> DataFrame:
+    """Balance sums per ledger, id and product token, all of a ledger's tokens from one aggregation."""
     parts = []
     for s in specs:
-        for i, (_, token) in enumerate(s.tokens):
-            parts.append(
-                rollups.where(F.col("ledger") == s.source).select(
-                    "ledger", ID, F.lit(token).alias("token"), F.col(f"sub{i + 1}_saldo_sum").alias("saldo_sum")
-                )
-            )
+        if not s.tokens:
+            continue
+        sums = frames[s.source].groupBy(ID).agg(*[_token_sum(s, i).alias(f"sub{i}") for i in range(len(s.tokens))])
+        tokens = [F.struct(F.lit(token).alias("token"), F.col(f"sub{i}").alias("saldo_sum")) for i, (_, token) in enumerate(s.tokens)]
+        parts.append(sums.select(F.lit(s.source).alias("ledger"), ID, F.inline(F.array(*tokens))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -88,37 +88,30 @@ def source_quality_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ledger_repeated_rows(frames: Mapping[str, DataFrame], specs: Iterable[LedgerSpec] = LEDGERS) -> DataFrame:
-    """Exact copies, re-sent copies (same values, later landing) and restated keys per ledger."""
+    """Exact copies, re-sent copies (same values, later landing) and restated keys per ledger.
+
+    Each grouping builds on the one before, with fewer columns: whole rows, rows without the landing time,
+    then customer, date and product. So a ledger is read once, and repeats shrink before the first shuffle.
+    """
     parts = []
     for s in specs:
-        df = frames[s.source]
-        all_cols = df.columns
-        no_load = [c for c in all_cols if c != LOADED_AT]
+        columns = frames[s.source].columns
+        sent = [c for c in columns if c != LOADED_AT]
         key = [ID, "fecha"] + (["producto"] if s.has_product else [])
-        full = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("n"))
-        # Three one-row measures, stacked and folded into one row (no cross join).
-        measures = (
-            full.agg(F.lit("filas").alias("k"), F.sum("n").alias("v"))
-            .unionByName(full.agg(F.lit("d_all").alias("k"), F.count(F.lit(1)).alias("v")))
-            .unionByName(df.select(*no_load).distinct().agg(F.lit("d_no_load").alias("k"), F.count(F.lit(1)).alias("v")))
-            .unionByName(
-                df.where(F.col("saldo").isNotNull())
-                .select(*key, "saldo")
-                .distinct()
-                .groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("c"))
-                .agg(F.lit("restated").alias("k"), F.count_if(F.col("c") >= 2).alias("v"))
-            )
-        )
-        row = measures.agg(*[F.max(F.when(F.col("k") == k, F.col("v"))).alias(k) for k in ("filas", "d_all", "d_no_load", "restated")])
+        # Columns outside the key and the balance, if a ledger has any, still tell copies apart.
+        balance = [*key, "saldo"]
+        rows = frames[s.source].groupBy(*columns).agg(F.count("*").alias("n"))
+        copies = rows.groupBy(*sent).agg(F.sum("n").alias("n"), F.count("*").alias("landed"))
+        balances = copies.groupBy(*balance).agg(F.sum("n").alias("n"), F.sum("landed").alias("landed"), F.count("*").alias("distinct"))
+        keys = balances.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("n", "landed", "distinct")], F.count("saldo").alias("balances"))
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
         parts.append(
-            row.select(
-                F.lit(s.source).alias("ledger"),
-                F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"),
-                (F.coalesce(F.col("filas"), F.lit(0)) - F.col("d_all")).cast("long").alias("copias_exactas"),
-                (F.col("d_all") - F.col("d_no_load")).cast("long").alias("copias_reenviadas"),
-                F.col("restated").cast("long").alias("claves_restatadas"),
-            )
+            keys.agg(
+                total("n").alias("filas"),
+                total(F.col("n") - F.col("landed")).alias("copias_exactas"),
+                total(F.col("landed") - F.col("distinct")).alias("copias_reenviadas"),
+                F.count_if(F.col("balances") >= 2).alias("claves_restatadas"),
+            ).select(F.lit(s.source).alias("ledger"), "*")
         )
     return reduce(DataFrame.unionByName, parts)
 
@@ -169,15 +162,11 @@ def approx_active_customers(stacked: DataFrame, rsd: float = 0.01) -> DataFrame:
 def last_date_conflicts(stacked: DataFrame) -> DataFrame:
     """Customer ledgers whose greatest non-NULL date holds two or more distinct balances.
 
-    Rows are first reduced to distinct (ledger, id, fecha, saldo) groups with their counts, so a
-    customer owning a large share of a ledger shrinks to its distinct dated balances before
-    the greatest date is found and joined back.
+    Rows are first counted by distinct balance, then by date, and the greatest date's counts win. So the
+    ledgers are read once, and a customer owning a large share of one shrinks before it is shuffled.
     """
     known = stacked.where(F.col(ID).isNotNull() & F.col("fecha").isNotNull())
-    per_bal = known.groupBy("ledger", ID, "fecha", "saldo").agg(F.count(F.lit(1)).alias("n"))
-    last = per_bal.groupBy("ledger", ID).agg(F.max("fecha").alias("fecha"))
-    on_last = per_bal.join(last, ["ledger", ID, "fecha"], "left_semi")
-    per_key = on_last.groupBy("ledger", ID, "fecha").agg(
-        F.sum("n").cast("long").alias("filas"), F.count(F.lit(1)).cast("long").alias("saldos_distintos")
-    )
-    return per_key.where(F.col("saldos_distintos") >= 2)
+    balances = known.groupBy("ledger", ID, "fecha", "saldo").agg(F.count("*").alias("n"))
+    dates = balances.groupBy("ledger", ID, "fecha").agg(F.sum("n").alias("filas"), F.count("*").alias("saldos_distintos"))
+    last = dates.groupBy("ledger", ID).agg(F.max(F.struct("fecha", "filas", "saldos_distintos")).alias("last"))
+    return last.select("ledger", ID, "last.*").where("saldos_distintos >= 2")

@@ -97,7 +97,7 @@ def active_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def subproduct_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger_ops.subproduct_balances(_rollups(spark, source_dir))
+    return ledger_ops.subproduct_balances(open_sources(spark, source_dir))
 
 
 def latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def base_as_of(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFra
     return customer_base(landed_by(open_sources(spark, source_dir), as_of))
 
 
+def scored_as_of(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
+    """The scored base as a run at ``as_of`` gave it."""
+    return score_base(cut_lineage(base_as_of(spark, source_dir, as_of), "base_before"), SCORE).scored
+
+
 def customer_base_as_of(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF_DEFAULT) -> DataFrame:
     """The customer base rebuilt from ledger rows landed by ``as_of`` (default 2025-02-10 UTC)."""
     return base_as_of(spark, source_dir, as_of)
@@ -40,10 +45,7 @@ def customer_base_as_of(spark: SparkSession, source_dir: str, as_of: datetime =
 
 def tier_migration(spark: SparkSession, source_dir: str, earlier: datetime = EARLIER_RUN) -> DataFrame:
     """Heuristic tier moves from the run as of ``earlier`` to the current run."""
-    before_base = cut_lineage(base_as_of(spark, source_dir, earlier), "base_before")
-    before = score_base(before_base, SCORE).scored
-    after = build_scored(spark, source_dir).scored
-    return reports.tier_migration(before, after)
+    return reports.tier_migration(scored_as_of(spark, source_dir, earlier), build_scored(spark, source_dir).scored)
 
 
 def segment_summary_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

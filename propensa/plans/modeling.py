@@ -19,7 +19,7 @@ from propensa.operators import prep
 from propensa.operators import reports
 from propensa.operators.labels import label_stats, stratified_split, with_proxy_label
 from propensa.operators.scoring import log_scale, ml_amounts, scale_stats, tier, tier_cuts, with_investment_totals
-from propensa.plans.base import build_scored
+from propensa.plans.base import build_scored, lazy_base
 from propensa.sources import write_csv
 from propensa.storage import cut_lineage, output_path, publish_with
 
@@ -124,7 +124,8 @@ def label_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_selection(spark: SparkSession, source_dir: str) -> DataFrame:
-    num, cat = feature_columns(labelled_scored(spark, source_dir))
+    """The model's features. Only the base's schema is needed: all that scoring and labelling add is denied."""
+    num, cat = prep.feature_selection(lazy_base(spark, source_dir).schema, DENYLIST)
     rows = [(c, "numeric") for c in num] + [(c, "categorical") for c in cat]
     return spark.createDataFrame(rows, "feature string, kind string")
 

@@ -217,7 +217,7 @@ _SCORED_CTE_NAMES = (
 _LEDGER_TABLES = ("aho_cte", "bolsillos", "fiducuenta", "inv_virtual_cdt", "invesbot")
 
 
-def _earlier_scored(ts: str) -> str:
+def earlier_scored(ts: str) -> str:
     """The scored-base CTEs again under ``e_`` names, over ledger rows landed by ``ts``."""
     ctes = SCORED_CTES
     for name in _SCORED_CTE_NAMES:
@@ -231,7 +231,7 @@ def _earlier_scored(ts: str) -> str:
 
 
 TIER_MIGRATION_SQL = f"""WITH {SCORED_CTES},
-{_earlier_scored('2025-01-10 00:00:00')}
+{earlier_scored('2025-01-10 00:00:00')}
 SELECT b.segmento_prioridad AS tier_antes, a.segmento_prioridad AS tier_ahora, count(*) AS clientes
 FROM e_scored b FULL OUTER JOIN scored a ON b.numero_id IS NOT DISTINCT FROM a.numero_id
 GROUP BY 1, 2"""
@@ -243,13 +243,13 @@ UNION ALL SELECT 'ingreso_disponible_mensual', CAST(0.80 AS DOUBLE), q_disp FROM
 UNION ALL SELECT 'riqueza_neta', CAST(0.80 AS DOUBLE), q_riq FROM label_q"""
 
 
-def _plain(c: str) -> str:
+def plain_text(c: str) -> str:
     return f"lower(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)))"
 
 
 CUBE_DIMENSIONS = ("grupo_edad", "desc_genero", "desc_segmento", "desc_tipo_de_vivienda", "segmento_prioridad")
 DASHBOARD_CUBE_SQL = f"""WITH {SCORED_CTES},
-plain AS (SELECT {", ".join(f"{_plain(c)} AS {c}" for c in CUBE_DIMENSIONS[:4])}, segmento_prioridad,
+plain AS (SELECT {", ".join(f"{plain_text(c)} AS {c}" for c in CUBE_DIMENSIONS[:4])}, segmento_prioridad,
     tiene_productos_inversion, score_adopcion, monto_potencial_12m, monto_potencial_12m_conservador FROM scored)
 SELECT {", ".join(f"CASE WHEN grouping({c}) = 1 THEN 'TODOS' ELSE {c} END AS {c}" for c in CUBE_DIMENSIONS)},
     count(*) AS clientes, count(*) FILTER (tiene_productos_inversion = 1) AS inversionistas, avg(score_adopcion) AS score_promedio,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from propensa.plans import base_sql as b
+from propensa.plans import followup_sql as f
 from propensa.plans import modeling_sql as m
 from propensa.plans import quality_sql as q
 from propensa.plans import scoring_sql as s
@@ -74,4 +75,8 @@ def all_sql() -> dict[str, str]:
         "source_quality_profile": q.SOURCE_QUALITY_PROFILE_SQL,
         "leakage_check": s.LEAKAGE_CHECK_SQL,
         "tier_migration": s.TIER_MIGRATION_SQL,
+        "potential_vs_captured": f.POTENTIAL_VS_CAPTURED_SQL,
+        "weight_sensitivity": f.WEIGHT_SENSITIVITY_SQL,
+        "investor_retention": f.INVESTOR_RETENTION_SQL,
+        "feature_drift": f.FEATURE_DRIFT_SQL,
     }
