@@ -6,6 +6,8 @@ near copies, without passages that repeat elsewhere, with personal data masked,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs.where(F.col("text").rlike(r"\p{L}"))
 
     @F.pandas_udf("boolean")
-    def known(texts: pd.Series) -> pd.Series:
-        found: list[bool] = []
-        for part in language_id.short_lists(texts.fillna("").tolist()):
-            found += [language != language_id.UNKNOWN for language, _ in language_id.parser(samples).predict(part)]
-        return pd.Series(found, dtype=bool)
+    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Built for each task and dropped with it: later stages need the memory, and run in the same workers.
+        parser = language_id.CrossParser(samples)
+        for texts in batches:
+            found: list[bool] = []
+            for part in language_id.short_lists(texts.fillna("").tolist()):
+                found += [language != language_id.UNKNOWN for language, _ in parser.predict(part)]
+            yield pd.Series(found, dtype=bool)
 
     return docs.where(known("text"))
 
