@@ -8,7 +8,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from propensa.operators.quantiles import quantile_values, stack_columns
+from propensa.operators.quantiles import quantile_values, span_pieces, stack_columns
 
 VALUES = st.lists(
     st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False)),
@@ -42,3 +42,19 @@ def test_matches_full_sort(spark, values):
         else:
             assert math.isclose(direct[(0, p)], want, rel_tol=1e-12, abs_tol=1e-9)
             assert refined[(0, p)] == direct[(0, p)]
+
+
+def test_large_spans_are_counted_in_few_pieces(spark):
+    df = spark.range(50_000).selectExpr("0 as gid", "(id - 20000) * 37.25D as v")
+    pieces = span_pieces(df, [(0, -math.inf, math.nan, True), (0, 0.0, 37250.0, True), (0, 0.0, 372.5, False)]).collect()
+    of = lambda span: sorted((r["first"], r["last"], r["n"]) for r in pieces if r["span"] == span)
+    assert [sum(n for _, _, n in of(span)) for span in range(3)] == [50_000, 1001, 11]
+    assert len(of(0)) < 4_500 and len(of(2)) == 11
+    assert all(last < first for (_, last, _), (first, _, _) in zip(of(0), of(0)[1:]))
+    assert quantile_values(df, 1, PROBS, max_direct=10) == quantile_values(df, 1, PROBS)
+
+
+def test_infinite_values_end_the_search(spark):
+    values = [-math.inf] * 40 + [float(i) for i in range(20)] + [math.inf] * 40
+    df = spark.createDataFrame([(0, v) for v in values], "gid int, v double")
+    assert quantile_values(df, 1, [0.0, 0.5, 1.0], max_direct=5) == {(0, 0.0): -math.inf, (0, 0.5): 9.5, (0, 1.0): math.inf}
