@@ -7,7 +7,8 @@ read the customer's state off that short list. Population statistics are taken f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,21 +87,28 @@ def score_runs(frames: Mapping[str, DataFrame], cfg: ScoreConfig = SCORE) -> Dat
     size = customers.count()
     run = F.array_position(F.array(*map(F.lit, months)), F.col("mes")).cast("int") - 1
 
-    def by_run(of_run: Callable[[int], Column]) -> Column:
-        return reduce(lambda cases, i: cases.when(F.col("mes") == months[i], of_run(i)), range(1, len(months)), F.when(F.col("mes") == months[0], of_run(0)))
+    def by_run(values: Sequence[float | None]) -> Column:
+        """The row's own of one number per run: a lookup, so a row's cost doesn't grow with the runs."""
+        return F.get(F.array(*[F.lit(value).cast("double") for value in values]), run)
 
     # Income and wealth are the same in all runs; only investments change.
     fixed = sc.scale_stats(customers, cfg, size)
     invested = quantile_values(rows.select(run.alias("gid"), sc.nonneg(F.col("inv_last")).alias("v")), len(months), [cfg.scale_p], counts=dict.fromkeys(range(len(months)), size))
     parts = sc.components(fixed, cfg)
-    parts["c_inv_last"] = by_run(lambda i: sc.log_scale(F.col("inv_last"), invested[(i, cfg.scale_p)]) * F.lit(cfg.w_inv_last))
-    raw = rows.select("*", sc.score_from_components(parts).alias("score_adopcion")).withColumn("amount", sc.potential_amount(F.col("score_adopcion"), cfg))
+    greatest = [invested[(i, cfg.scale_p)] or 0.0 for i in range(len(months))]
+    share = F.least(F.log1p(sc.nonneg(F.col("inv_last"))) / by_run([math.log1p(q) if q > 0 else None for q in greatest]), F.lit(1.0))
+    parts["c_inv_last"] = F.when(by_run(greatest) > 0, share).otherwise(0.0) * F.lit(cfg.w_inv_last)
+    scored = rows.select("*", sc.score_from_components(parts).alias("score_adopcion"))
+    amount = sc.potential_amount(F.col("score_adopcion"), cfg).alias("amount")
+    # Written once: cuts, tiers and capped amounts each refer to the score many times.
+    raw = cut_lineage(scored.select(ID, "mes", "tiene_productos_inversion", "score_adopcion", amount), "scores_by_run")
 
     pairs = F.array(F.struct((2 * run).alias("gid"), F.col("score_adopcion").alias("v")), F.struct((2 * run + 1).alias("gid"), F.col("amount").alias("v")))
     groups = 2 * len(months)
     cuts = quantile_values(raw.select(F.inline(pairs)), groups, [cfg.tier_mid_p, cfg.tier_high_p, cfg.cap_p], counts=dict.fromkeys(range(groups), size))
-    tier = by_run(lambda i: sc.tier(F.col("score_adopcion"), cuts[(2 * i, cfg.tier_high_p)], cuts[(2 * i, cfg.tier_mid_p)]))
-    capped = by_run(lambda i: sc.cap(F.col("amount"), cuts[(2 * i + 1, cfg.cap_p)]))
+    cut = lambda first, p: by_run([cuts[(gid, p)] for gid in range(first, groups, 2)])
+    tier = sc.tier(F.col("score_adopcion"), cut(0, cfg.tier_high_p), cut(0, cfg.tier_mid_p))
+    capped = sc.cap(F.col("amount"), cut(1, cfg.cap_p))
     return raw.select(
         ID, "mes", "tiene_productos_inversion", "score_adopcion", tier.alias("segmento_prioridad"),
         capped.alias("monto_potencial_12m"), (capped * F.lit(cfg.conservative)).alias("monto_potencial_12m_conservador"),

@@ -65,3 +65,8 @@ def test_subtotals_stay_apart_from_missing_values(spark):
     for key, values in found.items():
         subsets[tuple(value == "TODOS" for value in key)] += values[0]
     assert subsets == dict.fromkeys(subsets, 2) and len(subsets) == 32
+
+
+def test_scores_are_computed_once_for_all_that_follows(spark, sf0001):
+    found = runs.score_runs(open_sources(spark, sf0001))
+    assert found.inputFiles() and all("scores_by_run" in path for path in found.inputFiles())
