@@ -52,7 +52,7 @@ def observed_adoption_model(spark: SparkSession, source_dir: str) -> DataFrame:
     path = output_path(spark, "adopcion_observada_metricas", scope=source_dir)
     publish_with(spark, path, lambda version: write_csv(board, version, single_file=True))
     winner = fitted[board.first()["modelo"]]
-    then = models.score(winner, features, vectors, out="prob_corte").select(ID, F.col(models.LABEL).alias("adopto"), "conjunto", "prob_corte")
-    now = models.score(winner, features, features.transform(base_of_months(frames, TODAY)), out="prob_hoy").select(F.col(ID).alias("_id"), "prob_hoy")
+    then = models.score(winner, vectors, out="prob_corte").select(ID, F.col(models.LABEL).alias("adopto"), "conjunto", "prob_corte")
+    now = models.score(winner, features.transform(base_of_months(frames, TODAY)), out="prob_hoy").select(F.col(ID).alias("_id"), "prob_hoy")
     both = then.join(now, F.col(ID).eqNullSafe(F.col("_id")), "left")
     return both.select(ID, "adopto", "conjunto", "prob_corte", F.when(F.col("adopto") == 0, F.col("prob_hoy")).alias("prob_hoy"))
