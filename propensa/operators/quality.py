@@ -6,6 +6,7 @@ distinct key followed by a count, so each level shuffles already-reduced rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -17,6 +18,16 @@ from propensa.config import CUSTOMERS, ESTIMATES, ID, LEDGERS, LOADED_AT, Ledger
 from propensa.functions import month_of
 
 LATE_ALLOWANCE_DAYS = 30
+#: Rows that a task groups when hardly any of them are equal.
+TASK_ROWS = 250_000
+
+
+def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Rows with equal keys in one task, with as many tasks as keep each at about ``TASK_ROWS`` of the ``total``.
+
+    Groupings by these keys and more need no further exchange, and their tables don't grow with the input.
+    """
+    return rows.repartition(math.ceil(total / TASK_ROWS) or 1, *keys)
 
 
 def orphan_ids(frames: Mapping[str, DataFrame], specs: Iterable[LedgerSpec] = LEDGERS) -> DataFrame:
@@ -91,7 +102,7 @@ def ledger_repeated_rows(frames: Mapping[str, DataFrame], specs: Iterable[Ledger
     """Exact copies, re-sent copies (same values, later landing) and restated keys per ledger.
 
     Each grouping builds on the one before, with fewer columns: whole rows, rows without the landing time,
-    then customer, date and product. So a ledger is read once, and repeats shrink before the first shuffle.
+    then customer, date and product. Rows are spread by the last of these, so they move once.
     """
     parts = []
     for s in specs:
@@ -100,7 +111,7 @@ def ledger_repeated_rows(frames: Mapping[str, DataFrame], specs: Iterable[Ledger
         key = [ID, "fecha"] + (["producto"] if s.has_product else [])
         # Columns outside the key and the balance, if a ledger has any, still tell copies apart.
         balance = [*key, "saldo"]
-        rows = frames[s.source].groupBy(*columns).agg(F.count("*").alias("n"))
+        rows = spread(frames[s.source], frames[s.source].count(), *key).groupBy(*columns).agg(F.count("*").alias("n"))
         copies = rows.groupBy(*sent).agg(F.sum("n").alias("n"), F.count("*").alias("landed"))
         balances = copies.groupBy(*balance).agg(F.sum("n").alias("n"), F.sum("landed").alias("landed"), F.count("*").alias("distinct"))
         keys = balances.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("n", "landed", "distinct")], F.count("saldo").alias("balances"))
@@ -162,11 +173,12 @@ def approx_active_customers(stacked: DataFrame, rsd: float = 0.01) -> DataFrame:
 def last_date_conflicts(stacked: DataFrame) -> DataFrame:
     """Customer ledgers whose greatest non-NULL date holds two or more distinct balances.
 
-    Rows are first counted by distinct balance, then by date, and the greatest date's counts win. So the
-    ledgers are read once, and a customer owning a large share of one shrinks before it is shuffled.
+    Rows are first counted by distinct balance, then by date, and the greatest date's counts win. They are
+    spread by date too, so a customer owning a large share of a ledger is no single task.
     """
     known = stacked.where(F.col(ID).isNotNull() & F.col("fecha").isNotNull())
-    balances = known.groupBy("ledger", ID, "fecha", "saldo").agg(F.count("*").alias("n"))
+    total = known.count()
+    balances = spread(known, total, "ledger", ID, "fecha").groupBy("ledger", ID, "fecha", "saldo").agg(F.count("*").alias("n"))
     dates = balances.groupBy("ledger", ID, "fecha").agg(F.sum("n").alias("filas"), F.count("*").alias("saldos_distintos"))
-    last = dates.groupBy("ledger", ID).agg(F.max(F.struct("fecha", "filas", "saldos_distintos")).alias("last"))
+    last = spread(dates, total, "ledger", ID).groupBy("ledger", ID).agg(F.max(F.struct("fecha", "filas", "saldos_distintos")).alias("last"))
     return last.select("ledger", ID, "last.*").where("saldos_distintos >= 2")

@@ -101,3 +101,12 @@ def test_product_mix_and_amounts(spark):
     assert rows_of(reports.product_family_mix(held)) == {(1, 0, 0, 1, 0, 2), (0, 0, 0, 0, 0, 1)}
     scored = spark.createDataFrame([("Pyme ", "Alta", 10.0, 3.0), ("pyme", "Alta", 20.0, 6.0), (None, "Baja", 1.0, 0.3)], "desc_segmento string, segmento_prioridad string, monto_potencial_12m double, monto_potencial_12m_conservador double")
     assert rows_of(reports.amount_by_tier_and_segment(scored)) == {("pyme", "Alta", 2, 30.0, 9.0), (None, "Baja", 1, 1.0, 0.3)}
+
+
+def test_tasks_of_ledger_checks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    rows = spark.range(1_000).withColumn("key", F.col("id") % 50)
+    spread = quality.spread(rows, 1_000, "key")
+    assert spread.rdd.getNumPartitions() == 10
+    assert spread.groupBy("key").agg(F.count_distinct(F.spark_partition_id()).alias("tasks")).where("tasks > 1").isEmpty()
+    assert quality.spread(rows.limit(0), 0, "key").isEmpty()
