@@ -108,5 +108,5 @@ def test_tasks_of_ledger_checks_follow_the_rows(spark, monkeypatch):
     rows = spark.range(1_000).withColumn("key", F.col("id") % 50)
     spread = quality.spread(rows, 1_000, "key")
     assert spread.rdd.getNumPartitions() == 10
-    assert spread.groupBy("key").agg(F.count_distinct(F.spark_partition_id()).alias("tasks")).where("tasks > 1").isEmpty()
+    assert spread.select("key", F.spark_partition_id()).distinct().count() == 50
     assert quality.spread(rows.limit(0), 0, "key").isEmpty()
