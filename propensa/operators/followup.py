@@ -6,6 +6,7 @@ runs meet by id, the customer without an id included.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import reduce
@@ -33,6 +34,8 @@ WEIGHTS = {
     "c_traccion": "w_traccion", "c_estimador": "w_estimador", "c_flag": "w_flag",
 }
 PILOT, CONTROL = "piloto", "control"
+#: Values that a task counts when hardly any of them are equal.
+TASK_VALUES = 1_000_000
 
 
 def _matched(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -201,6 +204,21 @@ def investor_retention(frames: Mapping[str, DataFrame]) -> DataFrame:
     return grid.join(counts, same, "left").select("segmento", "cohorte", "mes", "clientes", still.alias("activos"), (still / F.col("clientes")).alias("retencion"))
 
 
+def value_counts(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], tasks: int) -> DataFrame:
+    """How many rows of each run (``then``, ``now``) hold each value of each variable, numbers as ten-thousandths.
+
+    The rows are dealt into small lots, and every lot is counted by itself. A frequent value then has one row
+    per lot, so the lots' counts can be spread by value over as many tasks.
+    """
+    entries = [(c, F.floor(F.col(c).cast("double") * 10_000 + 0.5), F.lit(None).cast("string")) for c in numbers]
+    entries += [(c, F.lit(None).cast("long"), F.col(c)) for c in texts]
+    values = F.array(*[F.struct(F.lit(c).alias("variable"), n.alias("number"), t.alias("text")) for c, n, t in entries])
+    keys, totals = ["variable", "number", "text"], [F.sum(c).alias(c) for c in ("then", "now")]
+    lots = rows.withColumn("lot", F.monotonically_increasing_id() % (8 * tasks)).repartition(tasks, "lot")
+    of_lots = lots.select("lot", "then", "now", F.inline(values)).groupBy("lot", *keys).agg(*totals)
+    return of_lots.repartition(tasks, *keys).groupBy(*keys).agg(*totals)
+
+
 def feature_drift(before: DataFrame, after: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """How far each variable's distribution moved between two runs, from 0 to 1, and its means.
 
@@ -208,22 +226,11 @@ def feature_drift(before: DataFrame, after: DataFrame, numbers: Sequence[str], t
     to any value. For text it is half the sum of the gaps between the categories' shares; NULL is a category.
     """
 
-    def counted(run: DataFrame, own: str, other: str) -> DataFrame:
-        # Ten-thousandths, as whole numbers.
-        entries = [(c, F.floor(F.col(c).cast("double") * 10_000 + 0.5), F.lit(None).cast("string")) for c in numbers]
-        entries += [(c, F.lit(None).cast("long"), F.col(c)) for c in texts]
-        values = F.array(*[F.struct(F.lit(c).alias("variable"), n.alias("number"), t.alias("text")) for c, n, t in entries])
-        counts = run.select(F.inline(values)).groupBy("variable", "number", "text").agg(F.count("*").alias(own))
-        return counts.withColumn(other, F.lit(0).cast("long"))
-
-    keys = ["variable", "number", "text"]
-    both = counted(before, "then", "now").unionByName(counted(after, "now", "then"))
-    counts = cut_lineage(both.groupBy(*keys).agg(F.sum("then").alias("then"), F.sum("now").alias("now")), "value_counts")
-    means, sizes = [], []
-    for run in (before, after):
-        row = run.agg(F.count("*").alias("rows"), *[F.avg(c).alias(c) for c in numbers]).first()
-        sizes.append(max(row["rows"], 1))
-        means.append(row)
+    means = [run.agg(F.count("*").alias("rows"), *[F.avg(c).alias(c) for c in numbers]).first() for run in (before, after)]
+    sizes = [max(row["rows"], 1) for row in means]
+    tasks = math.ceil(sum(sizes) * (len(numbers) + len(texts)) / TASK_VALUES) or 1
+    marked = [run.select(*numbers, *texts, F.lit(then).alias("then"), F.lit(1 - then).alias("now")) for run, then in ((before, 1), (after, 0))]
+    counts = cut_lineage(value_counts(marked[0].union(marked[1]), numbers, texts, tasks), "value_counts")
 
     def gap(then: Column, now: Column) -> Column:
         return F.abs(then / sizes[0] - now / sizes[1])

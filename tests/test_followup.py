@@ -128,6 +128,16 @@ def test_retention_with_a_pause(spark):
     }
 
 
+def test_drift_counts_grow_in_tasks_and_not_in_their_size(spark, monkeypatch):
+    # Half of the values are equal, so neither the rest nor the frequent one may gather in one task.
+    monkeypatch.setattr(ops, "TASK_VALUES", 500)
+    tasks = []
+    monkeypatch.setattr(ops, "cut_lineage", lambda df, name: tasks.append([len(part) for part in df.rdd.glom().collect()]) or df)
+    rows = spark.range(4_000).select(F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("x"))
+    assert {r.distancia for r in ops.feature_drift(rows, rows, ["x"], []).collect()} == {0.0}
+    assert len(tasks[0]) == 16 and sum(tasks[0]) == 2_001 and max(tasks[0]) < 250
+
+
 def test_drift_by_hand(spark):
     schema = "x double, t string"
     before = spark.createDataFrame([(1.0, "a"), (2.0, None), (3.0, "a"), (4.0, "b")], schema)
