@@ -128,17 +128,18 @@ def ledger_repeated_rows(frames: Mapping[str, DataFrame], specs: Iterable[Ledger
 
 
 def month_end(fecha) -> "F.Column":
-    """First instant, in UTC whatever the session time zone, of the month after the cut month."""
+    """The first day of the month after the cut month."""
     month = month_of(fecha)
     index = F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")  # next month, 0-based
-    return F.make_timestamp(
-        F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
-    )
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
 
 
 def late_deadline(fecha, days: int = LATE_ALLOWANCE_DAYS) -> "F.Column":
-    """Month end plus the allowance, as an exact number of 24-hour days in any session time zone."""
-    return F.timestamp_seconds(F.unix_seconds(month_end(fecha)) + int(days) * 86_400)
+    """Month end in UTC plus the allowance, as an exact number of 24-hour days in any session time zone.
+
+    Days are counted as whole numbers, as building a timestamp of a named zone for every row is slow.
+    """
+    return F.timestamp_seconds((F.unix_date(month_end(fecha)).cast("long") + int(days)) * 86_400)
 
 
 def late_ledger_rows(stacked: DataFrame, days: int = LATE_ALLOWANCE_DAYS) -> DataFrame:

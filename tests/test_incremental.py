@@ -13,6 +13,7 @@ from propensa.config import LEDGER_NAMES
 from propensa.operators.base import customer_base
 from propensa.operators.incremental import BaseStore, features_from_partials, monthly_partials
 from propensa.operators.ledgers import ledger_rollups, stacked_ledgers
+from propensa.operators.quality import late_deadline
 from propensa.plans.base import open_sources
 from propensa.storage import cut_lineage, scratch_tables
 from propensa.streaming.ledgers import MonthlyTotalsStore
@@ -102,3 +103,12 @@ def test_monthly_totals_wait_for_each_ledger_and_close_open_months(spark, scratc
     store.close()
     assert months() == closed | {("aho_cte", "2024-04", 1, 1, 3.0)}
     assert [tuple(r) for r in store.dropped().collect()] == [("bolsillos", 1)]
+
+
+def test_deadlines_are_counted_in_days(spark):
+    """Building a timestamp of a named zone for every row took much of the time that a batch needs."""
+    dates = spark.createDataFrame([("2024-11-30",), ("2024-12-31 00:00:00",), ("2024-01-31",), (None,)], "fecha string")
+    deadlines = dates.select(F.unix_seconds(late_deadline(F.col("fecha"), 30)).alias("s"))
+    assert "make_timestamp" not in deadlines._jdf.queryExecution().analyzed().toString()
+    at = lambda *day: int(datetime(*day, tzinfo=timezone.utc).timestamp())
+    assert [r.s for r in deadlines.collect()] == [at(2024, 12, 31), at(2025, 1, 31), at(2024, 3, 2), None]
