@@ -112,3 +112,21 @@ def test_deadlines_are_counted_in_days(spark):
     assert "make_timestamp" not in deadlines._jdf.queryExecution().analyzed().toString()
     at = lambda *day: int(datetime(*day, tzinfo=timezone.utc).timestamp())
     assert [r.s for r in deadlines.collect()] == [at(2024, 12, 31), at(2025, 1, 31), at(2024, 3, 2), None]
+
+
+def test_a_batch_is_read_once_for_late_rows_and_watermarks(spark, scratch_dir):
+    """Each row counts how often it is read: once for both, and once for the months."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "ledger string, fecha string, numero_id long, saldo double, cargado_en timestamp"
+    landed = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([("aho_cte", "2024-01-31", 1, 2.0, landed), ("aho_cte", "2024-05-31", 1, 4.0, landed)], schema)
+    store = MonthlyTotalsStore(spark, f"{scratch_dir}/months")
+    assert store.apply(rows.mapInArrow(counted, schema), "only")
+    assert read.value == 2 * 2
+    assert [tuple(r) for r in store.dropped().collect()] == [("aho_cte", 1)]
